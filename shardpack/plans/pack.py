@@ -172,21 +172,38 @@ def pack_manifests_job(spark: SparkSession, tables_dir: str, manifests: list[str
     return pack_manifests(ml, store, manifests, num_shards, root, run_ts).rows
 
 
-def classify_lines(manifest_lines: DataFrame, store: DataFrame, manifests: list[str] | None = None) -> DataFrame:
-    """Kept lines with status 'packed', 'directory' or 'missing'."""
-    lines = with_verdict(kept_lines(manifest_lines, manifests), store, "uri", "status")
+def pack_ready_manifests_job(spark: SparkSession, tables_dir: str, num_shards: int = 7, root: str | None = None,
+                             run_ts: datetime | str | None = None) -> DataFrame:
+    """Pack the manifests whose every line names a file (a pack of the others would fail)."""
+    from shardpack.plans.stages import ready_manifests
+
+    ml, store = tables.manifest_lines(spark, tables_dir), tables.file_store(spark, tables_dir)
+    return pack_manifests_job(spark, tables_dir, ready_manifests(ml, store), num_shards, root, run_ts)
+
+
+def classify_lines(manifest_lines: DataFrame, store: DataFrame, manifests: list[str] | None = None,
+                   line_filter=None) -> DataFrame:
+    """Kept lines with status 'packed', 'directory' or 'missing'.
+
+    ``line_filter`` (a Column over the line's columns) selects lines after their URIs are
+    known, so a manifest's first line is still found on the whole manifest.
+    """
+    lines = kept_lines(manifest_lines, manifests)
+    if line_filter is not None:
+        lines = lines.filter(line_filter)
+    lines = with_verdict(lines, store, "uri", "status")
     return lines.withColumn("status", F.when(F.col("status") == "file", F.lit("packed")).otherwise(F.col("status")))
 
 
 def pack_with_quarantine(manifest_lines: DataFrame, store: DataFrame, num_shards: int, root: str,
                          run_ts: datetime | str | None = None, quarantine_path: str | None = None,
-                         manifests: list[str] | None = None) -> PackResult:
+                         manifests: list[str] | None = None, line_filter=None) -> PackResult:
     """Pack lines naming files; set lines naming nothing or a directory aside instead of failing.
 
     Quarantined lines are written as a Parquet table at ``quarantine_path`` when given.
     """
     spark = manifest_lines.sparkSession
-    classified = classify_lines(manifest_lines, store, sorted_paths(manifests)).checkpoint(eager=True)
+    classified = classify_lines(manifest_lines, store, sorted_paths(manifests), line_filter).checkpoint(eager=True)
     good = with_dense_rank(classified.filter(F.col("status") == "packed"), ["manifest_path", "line_no"])
     bad = classified.filter(F.col("status") != "packed")
     if quarantine_path:

@@ -38,6 +38,34 @@ RECORD_SCHEMA = T.StructType([
 ])
 
 
+def _hadoop_conf(conf: dict | None) -> dict:
+    return {
+        "mapreduce.output.lazyoutputformat.outputformat": SEQ_OUTPUT,
+        "mapreduce.output.fileoutputformat.compress": "false",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+        **(conf or {}),
+    }
+
+
+def _save_partitions(df: DataFrame, path: str, n_parts: int, part_col: str, key_col: str, value_col: str,
+                     tie_cols: list[str] | None, conf: dict | None) -> dict[int, str]:
+    """Write partition i (rows whose ``part_col`` is i) as ``part-r-<i>`` under ``path``.
+
+    Returns {partition index: file path} for the non-empty partitions.
+    """
+    spark = df.sparkSession
+    routed = route_to_shards(df.select(part_col, key_col, value_col, *(tie_cols or [])), n_parts, part_col)
+    ordered = sort_within_shards(routed, key_col, tie_cols)
+    pairs = ordered.select(key_col, value_col).rdd.map(lambda row: (row[0], row[1]))
+    pairs.saveAsNewAPIHadoopFile(path, LAZY_OUTPUT, TEXT, BYTES_WRITABLE, conf=_hadoop_conf(conf))
+    saved = {}
+    for entry in HadoopFS(spark, path).list(path):
+        m = _PART_FILE.match(entry.name)
+        if m:
+            saved[int(m.group(1))] = f"{path.rstrip('/')}/{entry.name}"
+    return saved
+
+
 def write_sequence_files(df: DataFrame, path: str, num_shards: int, key_col: str = "key",
                          value_col: str = "content", shard_col: str = "shard",
                          tie_cols: list[str] | None = None, conf: dict | None = None) -> list[str]:
@@ -48,28 +76,57 @@ def write_sequence_files(df: DataFrame, path: str, num_shards: int, key_col: str
     ``conf`` are passed to the output format.
     """
     n = clamp_shards(num_shards)
-    spark = df.sparkSession
-    routed = route_to_shards(df.select(shard_col, key_col, value_col, *(tie_cols or [])), n, shard_col)
-    ordered = sort_within_shards(routed, key_col, tie_cols)
-    pairs = ordered.select(key_col, value_col).rdd.map(lambda row: (row[0], row[1]))
-    hadoop_conf = {
-        "mapreduce.output.lazyoutputformat.outputformat": SEQ_OUTPUT,
-        "mapreduce.output.fileoutputformat.compress": "false",
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
-        **(conf or {}),
-    }
-    pairs.saveAsNewAPIHadoopFile(path, LAZY_OUTPUT, TEXT, BYTES_WRITABLE, conf=hadoop_conf)
-    fs = HadoopFS(spark, path)
+    fs = HadoopFS(df.sparkSession, path)
+    saved = _save_partitions(df, path, n, shard_col, key_col, value_col, tie_cols, conf)
     written = []
-    for entry in fs.list(path):
-        m = _PART_FILE.match(entry.name)
-        if m:
-            shard = int(m.group(1))
-            target = shard_file_name_py(shard)
-            fs.rename(f"{path.rstrip('/')}/{entry.name}", f"{path.rstrip('/')}/{target}")
-            written.append(target)
+    for shard in sorted(saved):
+        target = shard_file_name_py(shard)
+        fs.rename(saved[shard], f"{path.rstrip('/')}/{target}")
+        written.append(target)
     fs.write_bytes(f"{path.rstrip('/')}/{SUCCESS_NAME}", b"")
-    return sorted(written, key=lambda name: shard_of_file_name(name))
+    return written
+
+
+def write_many_runs(df: DataFrame, runs: list[tuple[str, int]], staging_dir: str, run_col: str = "run_idx",
+                    key_col: str = "key", value_col: str = "content", shard_col: str = "shard",
+                    tie_cols: list[str] | None = None, conf: dict | None = None) -> dict[str, list[str]]:
+    """Write several runs in one Spark job.
+
+    ``runs[k]`` is (run path, N) for the rows whose ``run_col`` is k.  Every (run, shard) pair
+    gets its own partition, all written by one job into ``staging_dir`` (which must be on the
+    same file system as the runs and must not exist); the files are then moved into their
+    run directories as ``n<i>-r-<iiiii>``, each run gets ``_SUCCESS``, and the staging directory,
+    made here, is removed.  Returns {run path: shard file names}.
+    """
+    spark = df.sparkSession
+    sizes = [clamp_shards(n) for _, n in runs]
+    offsets = [0]
+    for n in sizes:
+        offsets.append(offsets[-1] + n)
+    fs = HadoopFS(spark, staging_dir)
+    for path, _ in runs:
+        if fs.exists(path):
+            raise FileExistsError(f"run directory already exists: {path}")
+    result: dict[str, list[str]] = {}
+    if offsets[-1] > 0 and runs:
+        starts = F.array(*[F.lit(o) for o in offsets[:-1]])
+        parted = df.withColumn("_part", (F.element_at(starts, F.col(run_col) + 1) + F.col(shard_col)).cast("int"))
+        saved = _save_partitions(parted, staging_dir, offsets[-1], "_part", key_col, value_col, tie_cols, conf)
+    else:
+        saved = {}
+    for k, (path, _) in enumerate(runs):
+        fs.mkdirs(path)
+        names = []
+        for shard in range(sizes[k]):
+            src = saved.get(offsets[k] + shard)
+            if src is not None:
+                names.append(shard_file_name_py(shard))
+                fs.rename(src, f"{path.rstrip('/')}/{names[-1]}")
+        fs.write_bytes(f"{path.rstrip('/')}/{SUCCESS_NAME}", b"")
+        result[path] = names
+    if fs.exists(staging_dir):
+        fs.delete(staging_dir, recursive=True)
+    return result
 
 
 def shard_files(spark: SparkSession, path: str) -> list[tuple[str, str]]:
@@ -84,35 +141,49 @@ def _escape_input_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
-def read_sequence_files(spark: SparkSession, path: str) -> DataFrame:
-    """file_name, pos_in_file, key, content for every record of the shard files under ``path``.
+def _read_files(spark: SparkSession, files: list[tuple[str, str, str]]):
+    """RDD of (label, file name, position, key, value bytes) for (label, name, path) files.
 
-    Other files (``_SUCCESS``, pointers, indexes) are ignored.  Each shard file is one input
-    split, so positions are exact; records stream through the task one at a time.
+    All files go through one Hadoop input with splitting disabled, so partition i is file i
+    and positions count records from the start of the file.
     """
-    files = shard_files(spark, path)
-    if not files:
-        return spark.createDataFrame([], RECORD_SCHEMA)
-    names = [name for name, _ in files]
-    conf = {"mapreduce.input.fileinputformat.split.minsize": str(2**62)}
     sc = spark.sparkContext
+    conf = {"mapreduce.input.fileinputformat.split.minsize": str(2**62)}
+    labels = [(label, name) for label, name, _ in files]
     rdd = sc.newAPIHadoopFile(
-        ",".join(_escape_input_path(p) for _, p in files), SEQ_INPUT, TEXT, BYTES_WRITABLE, conf=conf
+        ",".join(_escape_input_path(p) for _, _, p in files), SEQ_INPUT, TEXT, BYTES_WRITABLE, conf=conf
     )
     if rdd.getNumPartitions() == len(files):
         def tag(index, records):
-            name = names[index]
+            label, name = labels[index]
             for pos, (key, value) in enumerate(records):
-                yield (name, pos, key, bytes(value))
+                yield (label, name, pos, key, bytes(value))
 
-        tagged = rdd.mapPartitionsWithIndex(tag)
-    else:
-        parts = []
-        for name, p in files:
-            one = sc.newAPIHadoopFile(_escape_input_path(p), SEQ_INPUT, TEXT, BYTES_WRITABLE, conf=conf)
-            parts.append(one.zipWithIndex().map(lambda kv_i, n=name: (n, kv_i[1], kv_i[0][0], bytes(kv_i[0][1]))))
-        tagged = sc.union(parts)
-    return spark.createDataFrame(tagged, RECORD_SCHEMA)
+        return rdd.mapPartitionsWithIndex(tag)
+    parts = []
+    for label, name, p in files:
+        one = sc.newAPIHadoopFile(_escape_input_path(p), SEQ_INPUT, TEXT, BYTES_WRITABLE, conf=conf)
+        parts.append(one.zipWithIndex().map(
+            lambda kv_i, lb=label, n=name: (lb, n, kv_i[1], kv_i[0][0], bytes(kv_i[0][1]))))
+    return sc.union(parts)
+
+
+def read_sequence_files(spark: SparkSession, path: str) -> DataFrame:
+    """file_name, pos_in_file, key, content for every record of the shard files under ``path``.
+
+    Other files (``_SUCCESS``, pointers, indexes) are ignored.  Each shard file is one input
+    split, so positions are exact; records stream through the task one at a time.
+    """
+    return read_runs(spark, {"": path}).drop("run")
+
+
+def read_runs(spark: SparkSession, runs: dict[str, str]) -> DataFrame:
+    """run, file_name, pos_in_file, key, content for several runs given as {label: run path}."""
+    files = [(label, name, p) for label, path in runs.items() for name, p in shard_files(spark, path)]
+    schema = T.StructType([T.StructField("run", T.StringType(), False), *RECORD_SCHEMA.fields])
+    if not files:
+        return spark.createDataFrame([], schema)
+    return spark.createDataFrame(_read_files(spark, files), schema)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
