@@ -32,6 +32,7 @@ from shardpack.sources.blobs import check_all_files, fetch_files, fetch_from_tab
 from shardpack.sources.hadoop_fs import HadoopFS
 from shardpack.sources.manifests import kept_lines, ordered_kept_lines, read_manifest_files, unique_paths
 from shardpack.sources.sequencefile import read_records, write_sequence_files
+from shardpack.sources.manifests import LINE_URIS_SQL
 
 
 class RunExistsError(FileExistsError):
@@ -240,3 +241,25 @@ def pack_with_quarantine_job(spark: SparkSession, tables_dir: str, num_shards: i
     ml, store = tables.manifest_lines(spark, tables_dir), tables.file_store(spark, tables_dir)
     result = pack_with_quarantine(ml, store, num_shards, root, run_ts, quarantine)
     return result.rows.select(*PACK_WITH_QUARANTINE_COLUMNS)
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by the tests.
+# ---------------------------------------------------------------------------------------------
+
+
+PACK_WITH_QUARANTINE_SQL = f"""
+WITH {LINE_URIS_SQL}, st AS (
+  SELECT k.line_id, k.manifest_path, k.line_no, k.uri, s.content,
+         CASE WHEN s.is_dir IS NULL THEN 'missing' WHEN s.is_dir THEN 'directory' ELSE 'packed' END AS status
+  FROM kept k LEFT JOIN file_store s ON s.uri = k.uri
+), o AS (
+  SELECT *, row_number() OVER (ORDER BY manifest_path, line_no) - 1 AS ordinal FROM st WHERE status = 'packed'
+)
+SELECT line_id, manifest_path, uri, status, ordinal, CAST(ordinal % 7 AS INTEGER) AS shard,
+       uri || '_r_' || (ordinal % 7) AS key, printf('n%d-r-%05d', ordinal % 7, ordinal % 7) AS file_name,
+       octet_length(coalesce(content, ''::BLOB)) AS n_bytes, md5(coalesce(content, ''::BLOB)) AS content_md5
+FROM o
+UNION ALL
+SELECT line_id, manifest_path, uri, status, NULL, NULL, NULL, NULL, NULL, NULL FROM st WHERE status <> 'packed'
+"""

@@ -17,6 +17,7 @@ from shardpack.operators.ordinal import with_dense_rank
 from shardpack.operators.shards import byte_balanced_shards
 from shardpack.sources import tables
 from shardpack.sources.manifests import kept_lines
+from shardpack.sources.manifests import LINE_URIS_SQL
 
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 FORECAST_COUNTS = [2**i for i in range(11)]
@@ -116,4 +117,35 @@ def byte_balanced_sharding_job(spark: SparkSession, tables_dir: str, num_shards:
     return byte_balanced_sharding(sized_lines(ml, store), num_shards)
 
 
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by the tests.
+# ---------------------------------------------------------------------------------------------
 
+
+#: Kept lines naming a file, with their length and an ordinal over those lines only.
+SIZED_LINES_SQL = LINE_URIS_SQL + """, sized AS (
+  SELECT k.*, octet_length(coalesce(s.content, ''::BLOB)) AS n_bytes,
+         row_number() OVER (ORDER BY k.manifest_path, k.line_no) - 1 AS ord
+  FROM kept k JOIN file_store s ON s.uri = k.uri AND NOT s.is_dir
+)"""
+
+PLAN_SHARD_COUNT_SQL = f"""
+WITH {SIZED_LINES_SQL}, t AS (SELECT count(*) AS kept_lines, coalesce(sum(n_bytes), 0) AS total_bytes FROM sized)
+SELECT kept_lines, total_bytes, 134217728 AS target_bytes,
+       CAST(greatest(1, ceil(total_bytes / 134217728)) AS INTEGER) AS num_shards,
+       CAST(ceil(kept_lines / greatest(1, ceil(total_bytes / 134217728))) AS BIGINT) AS records_per_shard
+FROM t
+"""
+
+SHARD_SIZE_FORECAST_SQL = f"""
+WITH {SIZED_LINES_SQL}, ns AS (SELECT CAST(2 ** i AS BIGINT) AS num_shards FROM range(11) t(i)),
+shards AS (SELECT num_shards, s.shard FROM ns, LATERAL (SELECT range AS shard FROM range(num_shards)) s),
+per AS (
+  SELECT sh.num_shards, sh.shard, coalesce(sum(z.n_bytes), 0) AS b, count(z.ord) AS r
+  FROM shards sh LEFT JOIN sized z ON z.ord % sh.num_shards = sh.shard
+  GROUP BY ALL
+)
+SELECT CAST(num_shards AS INTEGER) AS num_shards, max(b) AS max_bytes, min(b) AS min_bytes,
+       max(r) AS max_records, min(r) AS min_records
+FROM per GROUP BY num_shards
+"""

@@ -55,8 +55,14 @@ def with_verdict(df: DataFrame, store: DataFrame, uri_col: str = "uri", name: st
     return joined.withColumn(name, verdict).drop("_store_uri", "_store_is_dir")
 
 
+def content_or_empty(col: str = "content"):
+    """A file's bytes; a file row without content holds zero bytes."""
+    return F.coalesce(F.col(col), F.lit(bytearray()).cast("binary"))
+
+
 def files_only(store: DataFrame) -> DataFrame:
-    return store.filter(~F.col("is_dir"))
+    """File rows (not directories), with missing content read as zero bytes."""
+    return store.filter(~F.col("is_dir")).withColumn("content", content_or_empty())
 
 
 def check_all_files(df: DataFrame, store: DataFrame, uri_col: str = "uri") -> None:

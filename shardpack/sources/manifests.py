@@ -175,3 +175,28 @@ def read_manifest_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     numbered = with_dense_rank(kept, ["manifest_idx", "_block", "_seq"])
     numbered = rank_within_groups(numbered, "ordinal", "manifest_idx", "position")
     return numbered.select("manifest_idx", "position", "ordinal", "uri")
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the same rules, used to test the queries built on them.
+# ---------------------------------------------------------------------------------------------
+
+#: WITH-clause defining ``lines``: one row per line_id with had_cr, had_bom and uri.
+LINE_URIS_SQL = """
+d AS (
+  SELECT DISTINCT line_id, manifest_path, line_no, line, written_at, ingested_at FROM manifest_lines
+), first_line AS (
+  SELECT manifest_path, min(line_no) AS first_no FROM d GROUP BY manifest_path
+), marked AS (
+  SELECT d.*, ends_with(d.line, chr(13)) AS had_cr,
+         (d.line_no = first_line.first_no AND starts_with(d.line, chr(65279))) AS had_bom
+  FROM d JOIN first_line USING (manifest_path)
+), no_cr AS (
+  SELECT *, CASE WHEN had_cr THEN left(line, length(line) - 1) ELSE line END AS l1 FROM marked
+), lines AS (
+  SELECT * EXCLUDE (l1), CASE WHEN had_bom THEN substr(l1, 2) ELSE l1 END AS uri FROM no_cr
+), kept AS (
+  SELECT * FROM lines WHERE uri <> ''
+), numbered AS (
+  SELECT *, row_number() OVER (ORDER BY manifest_path, line_no) - 1 AS ordinal FROM kept
+)"""
