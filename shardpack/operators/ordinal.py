@@ -50,18 +50,21 @@ def with_dense_rank(df: DataFrame, order_cols: list[str], name: str = "ordinal",
     )
 
 
-def rank_within_groups(df: DataFrame, rank_col: str, group_col: str, name: str) -> DataFrame:
+def rank_within_groups(df: DataFrame, rank_col: str, group_col: str, name: str,
+                       max_groups: int | None = None) -> DataFrame:
     """``rank_col`` minus the smallest ``rank_col`` of the row's group.
 
     With a dense global rank whose order starts with ``group_col``, this is the 0-based place
-    inside the group.  The per-group minimum is a partial aggregation and the join back is
-    skew-safe, so a group holding a third of all rows is still spread over many tasks.
+    inside the group.  The per-group minimum is a partial aggregation.  When the caller knows
+    the number of groups is at most ``max_groups`` (say, the shard count), that small table is
+    broadcast; otherwise it is joined back with a skew-safe lookup join, so a group holding a
+    third of all rows is still spread over many tasks.
     """
-    from shardpack.operators.joins import lookup_join
-
     starts = df.groupBy(group_col).agg(F.min(rank_col).alias("_grp_start"))
-    return (
-        lookup_join(df, starts, [group_col])
-        .withColumn(name, F.col(rank_col) - F.col("_grp_start"))
-        .drop("_grp_start")
-    )
+    if max_groups is not None:
+        joined = df.join(F.broadcast(starts), group_col)
+    else:
+        from shardpack.operators.joins import lookup_join
+
+        joined = lookup_join(df, starts, [group_col])
+    return joined.withColumn(name, F.col(rank_col) - F.col("_grp_start")).drop("_grp_start")

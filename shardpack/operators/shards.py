@@ -53,7 +53,9 @@ def layout_positions(df: DataFrame, shard_col: str = "shard", key_col: str = "ke
     shard, computed with a distributed dense rank rather than one task per shard.
     """
     ranked = with_dense_rank(df, [shard_col, key_col, tie_col], "_layout_rank")
-    return rank_within_groups(ranked, "_layout_rank", shard_col, name).drop("_layout_rank")
+    n_shards = df.agg(F.max(shard_col)).first()[0]
+    return rank_within_groups(ranked, "_layout_rank", shard_col, name,
+                              max_groups=None if n_shards is None else n_shards + 1).drop("_layout_rank")
 
 
 def key_ranks(df: DataFrame, shard_col: str = "shard", key_col: str = "key", name: str = "key_rank") -> DataFrame:

@@ -145,11 +145,12 @@ def ordered_kept_lines(manifest_lines: DataFrame, manifests: list[str] | None =
 def read_manifest_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """manifest_idx, position, ordinal, uri for text manifests, in file order.
 
-    Spark's text source ends lines at LF, CRLF or CR, skips a UTF-8 byte order mark and
-    decompresses by extension.  The text source has no line number, so each line is tagged at
-    the scan with its split (manifest, block start) and a counter that rises in file order
-    within the split; ranking on (manifest, block start, counter) then gives true file order
-    whatever the split size.  Every line is returned whole; nothing is trimmed.
+    Spark's text source ends lines at LF, CRLF or CR, skips a UTF-8 byte order mark at the
+    start of a file and decompresses by extension (a .gz manifest is one split).  The text
+    source has no line number, so each line is tagged at the scan with its split (manifest,
+    block start) and a counter that rises in file order within the split; ranking on
+    (manifest, block start, counter) then gives true file order whatever the split size.
+    Every line is returned whole; nothing is trimmed; empty lines are dropped.
     """
     order = unique_paths(paths)
     if not order:
@@ -159,21 +160,15 @@ def read_manifest_files(spark: SparkSession, paths: list[str]) -> DataFrame:
             F.lit(i).alias("manifest_idx"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_seq"),
-            F.col("value").alias("line"),
+            F.col("value").alias("uri"),
         )
         for i, p in enumerate(order)
     ]
     lines = scans[0]
     for s in scans[1:]:
         lines = lines.unionByName(s)
-    ranked = with_dense_rank(lines, ["manifest_idx", "_block", "_seq"], "_file_rank")
-    first = ranked.groupBy("manifest_idx").agg(F.min("_file_rank").alias("_first_rank"))
-    ranked = lookup_join(ranked, first, ["manifest_idx"], "inner")
-    kept = ranked.withColumn(
-        "uri", line_to_uri(F.col("line"), F.col("_file_rank") == F.col("_first_rank"))
-    ).filter(F.length("uri") > 0)
-    numbered = with_dense_rank(kept, ["manifest_idx", "_block", "_seq"])
-    numbered = rank_within_groups(numbered, "ordinal", "manifest_idx", "position")
+    numbered = with_dense_rank(lines.filter(F.length("uri") > 0), ["manifest_idx", "_block", "_seq"])
+    numbered = rank_within_groups(numbered, "ordinal", "manifest_idx", "position", max_groups=len(order))
     return numbered.select("manifest_idx", "position", "ordinal", "uri")
 
 
