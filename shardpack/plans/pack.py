@@ -115,7 +115,7 @@ def pack_from_table(lines: DataFrame, store: DataFrame, num_shards: int, root: s
 
 
 def pack_from_files(lines: DataFrame, num_shards: int, root: str, run_ts: datetime | str | None = None,
-                    base_dir: str | None = None) -> PackResult:
+                    base_dir: str | None = None, mount_dir: str | None = None) -> PackResult:
     """Pack numbered lines whose URIs name files on a file system.
 
     URI rows are routed and sorted first; the bytes are read inside the writing tasks, so no
@@ -127,7 +127,7 @@ def pack_from_files(lines: DataFrame, num_shards: int, root: str, run_ts: dateti
     from shardpack.operators.shards import route_to_shards, sort_within_shards
 
     routed = sort_within_shards(route_to_shards(keyed.select("shard", "key", "ordinal", "uri"), n), "key", ["ordinal"])
-    records = fetch_files(routed, "uri", base_dir)
+    records = fetch_files(routed, "uri", base_dir, mount_dir=mount_dir)
     run_path = run_path_for(root, run_ts)
     fs = HadoopFS(spark, run_path)
     if fs.exists(run_path):
@@ -138,10 +138,14 @@ def pack_from_files(lines: DataFrame, num_shards: int, root: str, run_ts: dateti
 
 
 def pack(spark: SparkSession, manifests: list[str], num_shards: int, root: str,
-         run_ts: datetime | str | None = None, base_dir: str | None = None) -> str:
-    """The packer's command: manifest text files in, one run of N shards out; returns the run path."""
+         run_ts: datetime | str | None = None, base_dir: str | None = None, mount_dir: str | None = None) -> str:
+    """The packer's command: manifest text files in, one run of N shards out; returns the run path.
+
+    Relative URIs resolve against ``base_dir``; absolute local paths are read under
+    ``mount_dir`` when given.
+    """
     lines = read_manifest_files(spark, manifests)
-    return pack_from_files(lines, num_shards, root, run_ts, base_dir).run_path
+    return pack_from_files(lines, num_shards, root, run_ts, base_dir, mount_dir).run_path
 
 
 # ---------------------------------------------------------------------------------------------

@@ -105,18 +105,24 @@ def _split_scheme(uri: str) -> tuple[str | None, str]:
     return None, uri
 
 
-def _open_fs(scheme: str | None, rest: str, base_dir: str | None, cache: dict):
-    """(filesystem, path) for a URI; local paths are used as they are, never decoded."""
+def _open_fs(scheme: str | None, rest: str, base_dir: str | None, cache: dict, mount_dir: str | None = None):
+    """(filesystem, path) for a URI; local paths are used as they are, never decoded.
+
+    Relative paths resolve against ``base_dir``; absolute local paths are read under
+    ``mount_dir`` when the store is mounted somewhere else.
+    """
     import pyarrow.fs as pafs
 
     if scheme in (None, "file"):
-        path = rest if scheme is None else rest
+        path = rest
         if scheme == "file" and not path.startswith("/"):
             path = "/" + path.split("/", 1)[1] if "/" in path else "/"
         if not path.startswith("/"):
             if not base_dir:
                 raise ValueError(f"relative URI {rest!r} needs a base directory")
             path = base_dir.rstrip("/") + "/" + path
+        elif mount_dir:
+            path = mount_dir.rstrip("/") + path
         fs = cache.setdefault("local", pafs.LocalFileSystem())
         return fs, path
     authority, _, path = rest.partition("/")
@@ -135,13 +141,14 @@ def _open_fs(scheme: str | None, rest: str, base_dir: str | None, cache: dict):
     raise ValueError(f"unsupported URI scheme {scheme!r} in {scheme}://{rest}")
 
 
-def read_file_bytes(uri: str, base_dir: str | None = None, cache: dict | None = None) -> bytes:
+def read_file_bytes(uri: str, base_dir: str | None = None, cache: dict | None = None,
+                    mount_dir: str | None = None) -> bytes:
     """Every byte of the file a URI names, read without decompression."""
     import pyarrow.fs as pafs
 
     cache = {} if cache is None else cache
     scheme, rest = _split_scheme(uri)
-    fs, path = _open_fs(scheme, rest, base_dir, cache)
+    fs, path = _open_fs(scheme, rest, base_dir, cache, mount_dir)
     info = fs.get_file_info(path)
     if info.type == pafs.FileType.NotFound:
         raise MissingFilesError(f"listed URI names no file: {uri!r}")
@@ -152,7 +159,7 @@ def read_file_bytes(uri: str, base_dir: str | None = None, cache: dict | None =
 
 
 def fetch_files(df: DataFrame, uri_col: str = "uri", base_dir: str | None = None,
-                batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+                batch_bytes: int = DEFAULT_BATCH_BYTES, mount_dir: str | None = None) -> DataFrame:
     """Add ``content`` read from the file system inside the tasks, keeping row order.
 
     Output batches are cut on a byte budget, so a task never holds more than about
@@ -168,7 +175,7 @@ def fetch_files(df: DataFrame, uri_col: str = "uri", base_dir: str | None = None
             uris = batch.column(uri_col).to_pylist()
             start, held, contents = 0, 0, []
             for i, uri in enumerate(uris):
-                data = read_file_bytes(uri, base_dir, cache)
+                data = read_file_bytes(uri, base_dir, cache, mount_dir)
                 contents.append(data)
                 held += len(data)
                 if held >= batch_bytes:
