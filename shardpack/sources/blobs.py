@@ -28,6 +28,9 @@ from shardpack.operators.joins import lookup_join
 
 #: Rows returned per Arrow batch are cut once they hold this many payload bytes.
 DEFAULT_BATCH_BYTES = 64 * 1024 * 1024
+#: Largest listing side (estimated bytes) sent to every task so the blob table is scanned in
+#: place instead of being shuffled for the join.
+DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 
 
 class MissingFilesError(FileNotFoundError):
@@ -78,12 +81,35 @@ def check_all_files(df: DataFrame, store: DataFrame, uri_col: str = "uri") -> No
         raise MissingFilesError(f"listed URIs name no file: {names}")
 
 
-def fetch_from_table(df: DataFrame, store: DataFrame, uri_col: str = "uri", check: bool = True) -> DataFrame:
-    """Add ``content`` (the file's bytes) to every row; fail first if any URI is not a file."""
+def fetch_from_table(df: DataFrame, store: DataFrame, uri_col: str = "uri", check: bool = True,
+                     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Add ``content`` (the file's bytes) to every row; fail first if any URI is not a file.
+
+    The listing rows are small (URIs and numbers) and the blob table is large, so when the
+    listing is measured to fit ``broadcast_bytes`` and no URI is listed more than a join task's
+    row budget, the listing is broadcast and the blob table is scanned where it lies: its bytes
+    then cross no shuffle here.  Otherwise the skew-safe lookup join shuffles both sides by URI.
+    """
+    from shardpack.operators.joins import DEFAULT_HOT_ROWS
+
     if check:
         check_all_files(df, store, uri_col)
+    listing = df.withColumn("_store_uri", F.col(uri_col))
     blobs = files_only(store).select(F.col("uri").alias("_store_uri"), "content")
-    joined = lookup_join(df.withColumn("_store_uri", F.col(uri_col)), blobs, ["_store_uri"], "inner")
+    width = sum(8 if f.dataType.typeName() in ("long", "integer", "double", "timestamp", "boolean") else 0
+                for f in listing.schema.fields)
+    text_cols = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
+                 for f in listing.schema.fields if f.dataType.typeName() == "string"]
+    size = listing.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(sum(text_cols, F.lit(0))), F.lit(0)).alias("b"),
+    ).first()
+    estimate = size["b"] + size["n"] * (width + 32)
+    if estimate <= broadcast_bytes:
+        top = listing.groupBy("_store_uri").count().agg(F.max("count")).first()[0] or 0
+        if top <= DEFAULT_HOT_ROWS:
+            return blobs.join(F.broadcast(listing), "_store_uri", "inner").select(*df.columns, "content")
+    joined = lookup_join(listing, blobs, ["_store_uri"], "inner")
     return joined.drop("_store_uri")
 
 
