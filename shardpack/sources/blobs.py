@@ -185,31 +185,43 @@ def read_file_bytes(uri: str, base_dir: str | None = None, cache: dict | None =
 
 
 def fetch_files(df: DataFrame, uri_col: str = "uri", base_dir: str | None = None,
-                batch_bytes: int = DEFAULT_BATCH_BYTES, mount_dir: str | None = None) -> DataFrame:
+                batch_bytes: int = DEFAULT_BATCH_BYTES, mount_dir: str | None = None,
+                threads: int = 8) -> DataFrame:
     """Add ``content`` read from the file system inside the tasks, keeping row order.
 
-    Output batches are cut on a byte budget, so a task never holds more than about
-    ``batch_bytes`` of payload besides the single largest file.
+    Each task reads up to ``threads`` files at a time with an order-preserving thread pool,
+    so a pack with few shards still keeps many reads in flight on slow storage.  Output
+    batches are cut on a byte budget, so a task holds about ``batch_bytes`` of payload plus
+    one read window, never a whole input batch.
     """
     from shardpack.session import ship_package
 
     ship_package(df.sparkSession)
     out_schema = T.StructType([*df.schema.fields, T.StructField("content", T.BinaryType(), False)])
+    workers = max(1, int(threads))
+
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from concurrent.futures import ThreadPoolExecutor
+
         cache: dict = {}
-        for batch in batches:
-            uris = batch.column(uri_col).to_pylist()
-            start, held, contents = 0, 0, []
-            for i, uri in enumerate(uris):
-                data = read_file_bytes(uri, base_dir, cache, mount_dir)
-                contents.append(data)
-                held += len(data)
-                if held >= batch_bytes:
-                    part = batch.slice(start, i + 1 - start)
+        window = workers * 2
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            for batch in batches:
+                uris = batch.column(uri_col).to_pylist()
+                start, held, contents = 0, 0, []
+                for w in range(0, len(uris), window):
+                    chunk = uris[w: w + window]
+                    datas = list(pool.map(lambda u: read_file_bytes(u, base_dir, cache, mount_dir), chunk))
+                    for j, data in enumerate(datas):
+                        contents.append(data)
+                        held += len(data)
+                        i = w + j
+                        if held >= batch_bytes:
+                            part = batch.slice(start, i + 1 - start)
+                            yield part.append_column("content", pa.array(contents, type=pa.binary()))
+                            start, held, contents = i + 1, 0, []
+                if start < batch.num_rows:
+                    part = batch.slice(start, batch.num_rows - start)
                     yield part.append_column("content", pa.array(contents, type=pa.binary()))
-                    start, held, contents = i + 1, 0, []
-            if start < batch.num_rows:
-                part = batch.slice(start, batch.num_rows - start)
-                yield part.append_column("content", pa.array(contents, type=pa.binary()))
 
     return df.mapInArrow(fetch, out_schema)
