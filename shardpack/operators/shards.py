@@ -46,21 +46,22 @@ def sort_within_shards(df: DataFrame, key_col: str = "key", tie_cols: list[str]
 
 
 def layout_positions(df: DataFrame, shard_col: str = "shard", key_col: str = "key",
-                     tie_col: str = "ordinal", name: str = "pos_in_file") -> DataFrame:
+                     tie_col: str = "ordinal", name: str = "pos_in_file",
+                     num_shards: int | None = None) -> DataFrame:
     """Add the 0-based place each record will take in its shard file.
 
     Files are sorted by (key, ``tie_col``), so the place is the rank in that order inside the
-    shard, computed with a distributed dense rank rather than one task per shard.
+    shard, computed with a distributed dense rank rather than one task per shard.  With the
+    shard count known, the per-shard offsets (one row per shard) are broadcast.
     """
     ranked = with_dense_rank(df, [shard_col, key_col, tie_col], "_layout_rank")
-    n_shards = df.agg(F.max(shard_col)).first()[0]
-    return rank_within_groups(ranked, "_layout_rank", shard_col, name,
-                              max_groups=None if n_shards is None else n_shards + 1).drop("_layout_rank")
+    return rank_within_groups(ranked, "_layout_rank", shard_col, name, max_groups=num_shards).drop("_layout_rank")
 
 
-def key_ranks(df: DataFrame, shard_col: str = "shard", key_col: str = "key", name: str = "key_rank") -> DataFrame:
+def key_ranks(df: DataFrame, shard_col: str = "shard", key_col: str = "key", name: str = "key_rank",
+              num_shards: int | None = None) -> DataFrame:
     """Add ``name`` = records of the same shard with a smaller key (equal keys share a rank)."""
-    with_pos = layout_positions(df, shard_col, key_col, "ordinal", "_pos")
+    with_pos = layout_positions(df, shard_col, key_col, "ordinal", "_pos", num_shards)
     first = with_pos.groupBy(shard_col, key_col).agg(F.min("_pos").alias(name))
     from shardpack.operators.joins import lookup_join
 

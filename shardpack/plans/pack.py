@@ -26,9 +26,11 @@ from shardpack.functions.keys import clamp_shards
 from shardpack.functions.runs import POINTER_NAME, run_path_for
 from shardpack.operators.ordinal import with_dense_rank
 from shardpack.operators.shards import add_keys, assign_shards, layout_positions
-from shardpack.session import scratch_path
+from shardpack.session import scratch_path, ship_package
 from shardpack.sources import tables
-from shardpack.sources.blobs import check_all_files, fetch_files, fetch_from_table, with_verdict
+from shardpack.sources.blobs import (
+    check_all_files, check_files_exist, fetch_from_table, file_reader, with_verdict,
+)
 from shardpack.sources.hadoop_fs import HadoopFS
 from shardpack.sources.manifests import kept_lines, ordered_kept_lines, read_manifest_files, unique_paths
 from shardpack.sources.sequencefile import read_records, write_sequence_files
@@ -91,13 +93,13 @@ def keyed_lines(lines: DataFrame, num_shards: int) -> DataFrame:
     return add_keys(assign_shards(lines, num_shards))
 
 
-def packed_rows(spark: SparkSession, run_path: str, keyed: DataFrame) -> DataFrame:
+def packed_rows(spark: SparkSession, run_path: str, keyed: DataFrame, num_shards: int | None = None) -> DataFrame:
     """Each keyed line joined to the record read back from its place in its shard file.
 
     The writer orders a file by (key, ordinal), so a line's place is known in advance; the
     join is on (file_name, pos_in_file), unique on both sides.
     """
-    layout = layout_positions(keyed)
+    layout = layout_positions(keyed, num_shards=num_shards)
     back = read_records(spark, run_path).withColumnRenamed("key", "stored_key")
     return layout.join(back, ["file_name", "pos_in_file"], "left")
 
@@ -111,30 +113,30 @@ def pack_from_table(lines: DataFrame, store: DataFrame, num_shards: int, root: s
     check_all_files(keyed, store)
     records = fetch_from_table(keyed.select("shard", "key", "ordinal", "uri"), store, check=False)
     run_path = write_run(records, root, n, run_ts, tie_cols=["ordinal"])
-    return PackResult(run_path, packed_rows(spark, run_path, keyed))
+    return PackResult(run_path, packed_rows(spark, run_path, keyed, n))
 
 
 def pack_from_files(lines: DataFrame, num_shards: int, root: str, run_ts: datetime | str | None = None,
                     base_dir: str | None = None, mount_dir: str | None = None) -> PackResult:
     """Pack numbered lines whose URIs name files on a file system.
 
-    URI rows are routed and sorted first; the bytes are read inside the writing tasks, so no
-    shuffle carries payload.
+    URI rows are routed and sorted by Spark; each writing task then reads its files in key
+    order and hands the bytes straight to the SequenceFile writer, so no shuffle carries
+    payload and each byte crosses from Python to the JVM once.
     """
     spark = lines.sparkSession
     n = clamp_shards(num_shards)
     keyed = keyed_lines(lines, n)
-    from shardpack.operators.shards import route_to_shards, sort_within_shards
-
-    routed = sort_within_shards(route_to_shards(keyed.select("shard", "key", "ordinal", "uri"), n), "key", ["ordinal"])
-    records = fetch_files(routed, "uri", base_dir, mount_dir=mount_dir)
     run_path = run_path_for(root, run_ts)
     fs = HadoopFS(spark, run_path)
     if fs.exists(run_path):
         raise RunExistsError(f"run directory already exists: {run_path}")
-    write_sequence_files(records, run_path, n, tie_cols=["ordinal"])
+    ship_package(spark)
+    check_files_exist(keyed, "uri", base_dir, mount_dir)
+    write_sequence_files(keyed.select("shard", "key", "ordinal", F.col("uri").alias("content")), run_path, n,
+                         tie_cols=["ordinal"], value_of=file_reader(base_dir, mount_dir))
     publish_pointer(spark, root, run_path)
-    return PackResult(run_path, packed_rows(spark, run_path, keyed))
+    return PackResult(run_path, packed_rows(spark, run_path, keyed, n))
 
 
 def pack(spark: SparkSession, manifests: list[str], num_shards: int, root: str,
@@ -218,7 +220,7 @@ def pack_with_quarantine(manifest_lines: DataFrame, store: DataFrame, num_shards
     keyed = keyed_lines(good, n)
     records = fetch_from_table(keyed.select("shard", "key", "ordinal", "uri"), store, check=False)
     run_path = write_run(records, root, n, run_ts, tie_cols=["ordinal"])
-    rows = packed_rows(spark, run_path, keyed)
+    rows = packed_rows(spark, run_path, keyed, n)
     packed = rows.select(
         "line_id", "manifest_path", "uri", "status", "ordinal", "shard", F.col("stored_key").alias("key"),
         "file_name", "n_bytes", "content_md5", "pos_in_file",

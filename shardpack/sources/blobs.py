@@ -100,15 +100,15 @@ def fetch_from_table(df: DataFrame, store: DataFrame, uri_col: str = "uri", chec
                 for f in listing.schema.fields)
     text_cols = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
                  for f in listing.schema.fields if f.dataType.typeName() == "string"]
-    size = listing.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum(sum(text_cols, F.lit(0))), F.lit(0)).alias("b"),
-    ).first()
-    estimate = size["b"] + size["n"] * (width + 32)
-    if estimate <= broadcast_bytes:
-        top = listing.groupBy("_store_uri").count().agg(F.max("count")).first()[0] or 0
-        if top <= DEFAULT_HOT_ROWS:
-            return blobs.join(F.broadcast(listing), "_store_uri", "inner").select(*df.columns, "content")
+    size = (
+        listing.groupBy("_store_uri")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(sum(text_cols, F.lit(0))).alias("b"))
+        .agg(F.sum("n").alias("n"), F.sum("b").alias("b"), F.max("n").alias("top"))
+        .first()
+    )
+    estimate = (size["b"] or 0) + (size["n"] or 0) * (width + 32)
+    if estimate <= broadcast_bytes and (size["top"] or 0) <= DEFAULT_HOT_ROWS:
+        return blobs.join(F.broadcast(listing), "_store_uri", "inner").select(*df.columns, "content")
     joined = lookup_join(listing, blobs, ["_store_uri"], "inner")
     return joined.drop("_store_uri")
 
@@ -225,3 +225,69 @@ def fetch_files(df: DataFrame, uri_col: str = "uri", base_dir: str | None = None
                     yield part.append_column("content", pa.array(contents, type=pa.binary()))
 
     return df.mapInArrow(fetch, out_schema)
+
+
+def file_reader(base_dir: str | None = None, mount_dir: str | None = None, threads: int = 8):
+    """A partition function turning (key, uri) pairs into (key, file bytes), in order.
+
+    Files are read ``threads`` at a time by an order-preserving pool; only one read window of
+    payload is held at once.
+    """
+    workers = max(1, int(threads))
+
+    def read(pairs):
+        from concurrent.futures import ThreadPoolExecutor
+        from itertools import islice
+
+        cache: dict = {}
+        it = iter(pairs)
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            while True:
+                chunk = list(islice(it, workers * 2))
+                if not chunk:
+                    return
+                datas = pool.map(lambda kv: read_file_bytes(kv[1], base_dir, cache, mount_dir), chunk)
+                for (key, _), data in zip(chunk, datas):
+                    yield key, bytearray(data)
+
+    return read
+
+
+def check_files_exist(df: DataFrame, uri_col: str = "uri", base_dir: str | None = None,
+                      mount_dir: str | None = None, threads: int = 16) -> None:
+    """Fail, naming them, if listed URIs name no file or a directory (metadata calls only).
+
+    Distinct URIs are checked in parallel by the executors before anything is written.
+    """
+    import pyarrow as pa
+
+    from shardpack.session import ship_package
+
+    ship_package(df.sparkSession)
+    workers = max(1, int(threads))
+
+    def stat(batches):
+        from concurrent.futures import ThreadPoolExecutor
+
+        import pyarrow.fs as pafs
+
+        cache: dict = {}
+
+        def kind(uri):
+            scheme, rest = _split_scheme(uri)
+            fs, path = _open_fs(scheme, rest, base_dir, cache, mount_dir)
+            t = fs.get_file_info(path).type
+            return None if t == pafs.FileType.File else ("directory" if t == pafs.FileType.Directory else "missing")
+
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            for batch in batches:
+                uris = batch.column(uri_col).to_pylist()
+                kinds = list(pool.map(kind, uris))
+                bad = [(u, k) for u, k in zip(uris, kinds) if k]
+                yield pa.RecordBatch.from_pydict({"uri": [u for u, _ in bad], "problem": [k for _, k in bad]},
+                                                 schema=pa.schema([("uri", pa.string()), ("problem", pa.string())]))
+
+    bad = df.select(F.col(uri_col)).distinct().mapInArrow(stat, "uri string, problem string").limit(20).collect()
+    if bad:
+        names = ", ".join(f"{r['uri']!r} ({r['problem']})" for r in bad)
+        raise MissingFilesError(f"listed URIs name no file: {names}")

@@ -48,15 +48,20 @@ def _hadoop_conf(conf: dict | None) -> dict:
 
 
 def _save_partitions(df: DataFrame, path: str, n_parts: int, part_col: str, key_col: str, value_col: str,
-                     tie_cols: list[str] | None, conf: dict | None) -> dict[int, str]:
+                     tie_cols: list[str] | None, conf: dict | None, value_of=None) -> dict[int, str]:
     """Write partition i (rows whose ``part_col`` is i) as ``part-r-<i>`` under ``path``.
 
+    With ``value_of`` (a function from an iterator of (key, value column) pairs to an iterator
+    of (key, bytes)), values are produced inside the writing task, for example by reading the
+    file a URI names, so the bytes cross from Python to the writer only once.
     Returns {partition index: file path} for the non-empty partitions.
     """
     spark = df.sparkSession
     routed = route_to_shards(df.select(part_col, key_col, value_col, *(tie_cols or [])), n_parts, part_col)
     ordered = sort_within_shards(routed, key_col, tie_cols)
     pairs = ordered.select(key_col, value_col).rdd.map(lambda row: (row[0], row[1]))
+    if value_of is not None:
+        pairs = pairs.mapPartitions(value_of, preservesPartitioning=True)
     pairs.saveAsNewAPIHadoopFile(path, LAZY_OUTPUT, TEXT, BYTES_WRITABLE, conf=_hadoop_conf(conf))
     saved = {}
     for entry in HadoopFS(spark, path).list(path):
@@ -68,7 +73,7 @@ def _save_partitions(df: DataFrame, path: str, n_parts: int, part_col: str, key_
 
 def write_sequence_files(df: DataFrame, path: str, num_shards: int, key_col: str = "key",
                          value_col: str = "content", shard_col: str = "shard",
-                         tie_cols: list[str] | None = None, conf: dict | None = None) -> list[str]:
+                         tie_cols: list[str] | None = None, conf: dict | None = None, value_of=None) -> list[str]:
     """Write one SequenceFile per non-empty shard under ``path``; return the file names.
 
     Rows are routed so that partition i is shard i, sorted by key (then ``tie_cols``) inside the
@@ -77,7 +82,7 @@ def write_sequence_files(df: DataFrame, path: str, num_shards: int, key_col: str
     """
     n = clamp_shards(num_shards)
     fs = HadoopFS(df.sparkSession, path)
-    saved = _save_partitions(df, path, n, shard_col, key_col, value_col, tie_cols, conf)
+    saved = _save_partitions(df, path, n, shard_col, key_col, value_col, tie_cols, conf, value_of)
     written = []
     for shard in sorted(saved):
         target = shard_file_name_py(shard)

@@ -92,9 +92,10 @@ def test_missing_file_fails_naming_it_and_keeps_pointer(spark, tmp_path):
     root = str(tmp_path / "out")
     first = pack(spark, [_manifest(tmp_path, "good.txt", ["ok.bin"])], 2, root, RUN_TS, base_dir=base)
     bad = _manifest(tmp_path, "bad.txt", ["ok.bin", "nope.bin"])
-    with pytest.raises(Exception, match="nope.bin"):
+    with pytest.raises(MissingFilesError, match="nope.bin"):
         pack(spark, [bad], 2, root, "2021-01-01T00:00:00", base_dir=base)
     assert read_pointer(spark, root) == first
+    assert not os.path.exists(os.path.join(root, "IToSeq01012021000000"))
     os.makedirs(os.path.join(base, "adir"))
     with pytest.raises(Exception, match="adir"):
         pack(spark, [_manifest(tmp_path, "dir.txt", ["adir"])], 2, root, "2022-01-01T00:00:00", base_dir=base)

@@ -28,6 +28,7 @@ CASES = [
     (stages.assign_shards_job, stages.ASSIGN_SHARDS_SQL),
     (stages.shard_keys_job, stages.SHARD_KEYS_SQL),
     (stages.plan_pack_layout_job, stages.PLAN_PACK_LAYOUT_SQL),
+    (stages.manifest_readiness_job, stages.MANIFEST_READINESS_SQL),
     (requests.validate_pack_requests_job, requests.VALIDATE_PACK_REQUESTS_SQL),
     (requests.request_summary_by_root_job, requests.REQUEST_SUMMARY_BY_ROOT_SQL),
     (sizing.plan_shard_count_job, sizing.PLAN_SHARD_COUNT_SQL),
