@@ -1,8 +1,8 @@
 """Command line: ``python -m shardpack MANIFEST... APPROX_FILES NUM_SHARDS ROOT``.
 
-The arguments are those of the original packing job: one or more manifest paths, the
-approximate file count (accepted for compatibility; it only ever sized line batches), the
-shard count (below 1 means 1) and the output root.  Exit status is 0 on success, 1 when the
+The positional arguments are one or more manifest paths, the approximate file count (accepted
+and checked; it sizes URI batches, not the pack), the shard count (below 1 means 1) and the
+output root.  Exit status is 0 on success, 1 when the
 pack fails and 2 when fewer than four arguments are given.
 """
 

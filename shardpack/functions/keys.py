@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 KEY_SEPARATOR = "_r_"
 #: A stored key: anything, then '_r_' and the shard in decimal digits at the very end.
 KEY_PATTERN = r"(?s)^(.*)_r_([0-9]+)\z"
-#: Shard file names as the reference job's named outputs produce them, e.g. n3-r-00003.
+#: Shard file names: 'n', the shard, '-r-', the shard in at least 5 digits, e.g. n3-r-00003.
 SHARD_FILE_PATTERN = re.compile(r"^n([0-9]+)-r-([0-9]{5,})$")
 INT_MAX = 2147483647
 

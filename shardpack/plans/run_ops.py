@@ -254,8 +254,11 @@ def unpack_run(spark: SparkSession, run_path: str, target_dir: str) -> DataFrame
     base = target_dir.rstrip("/")
 
     def write(batches):
-        import os
+        from shardpack.sources.blobs import filesystem_for
 
+        cache: dict = {}
+        fs, root_path = filesystem_for(base, cache)
+        made: set = set()
         for batch in batches:
             uris = batch.column("uri").to_pylist()
             rels = batch.column("rel").to_pylist()
@@ -265,11 +268,15 @@ def unpack_run(spark: SparkSession, run_path: str, target_dir: str) -> DataFrame
                 parts = rel_path.split("/")
                 if any(p in ("..", ".") for p in parts):
                     raise ValueError(f"refusing to write outside the target: {rel_path!r}")
-                path = "/".join([base, *[_safe_component(p) for p in parts]])
-                os.makedirs(os.path.dirname(path), exist_ok=True)
-                with open(path, "wb") as f:
-                    f.write(data)
-                written.append(path)
+                safe = [_safe_component(p) for p in parts]
+                path = "/".join([root_path.rstrip("/"), *safe])
+                parent = path.rsplit("/", 1)[0]
+                if parent not in made:
+                    fs.create_dir(parent, recursive=True)
+                    made.add(parent)
+                with fs.open_output_stream(path) as out:
+                    out.write(data)
+                written.append("/".join([base, *safe]))
             yield pa.RecordBatch.from_pydict({"uri": uris, "written_path": written})
 
     targets.mapInArrow(write, "uri string, written_path string").write.mode("errorifexists").parquet(base + ".index")
@@ -279,10 +286,7 @@ def unpack_run(spark: SparkSession, run_path: str, target_dir: str) -> DataFrame
 def unpack_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract a 7-shard run back into one file per URI."""
     run = quarantine_run(spark, tables_dir, 7)
-    target = scratch_path(spark, "unpacked")
-    if target.startswith("file:"):
-        target = target[len("file:"):]
-    return unpack_run(spark, run.run_path, target)
+    return unpack_run(spark, run.run_path, scratch_path(spark, "unpacked"))
 
 
 def lookup_keys(spark: SparkSession, run_path: str, uris: DataFrame) -> DataFrame:

@@ -167,6 +167,17 @@ def _open_fs(scheme: str | None, rest: str, base_dir: str | None, cache: dict, m
     raise ValueError(f"unsupported URI scheme {scheme!r} in {scheme}://{rest}")
 
 
+def filesystem_for(path: str, cache: dict | None = None):
+    """(pyarrow file system, path) for a directory or file path given as a URI or plain path.
+
+    Hadoop-style ``file:/x`` paths are read as ``/x``.
+    """
+    if path.startswith("file:") and not path.startswith("file://"):
+        path = path[len("file:"):]
+    scheme, rest = _split_scheme(path)
+    return _open_fs(scheme, rest, None, {} if cache is None else cache)
+
+
 def read_file_bytes(uri: str, base_dir: str | None = None, cache: dict | None = None,
                     mount_dir: str | None = None) -> bytes:
     """Every byte of the file a URI names, read without decompression."""
