@@ -38,33 +38,36 @@ def unique_paths(paths: list[str]) -> list[str]:
 # ---------------------------------------------------------------------------------------------
 
 def distinct_lines(manifest_lines: DataFrame) -> DataFrame:
-    """One row per line_id (re-deliveries are whole-row copies)."""
-    return manifest_lines.dropDuplicates(["line_id"])
+    """One row per line_id.
+
+    Re-deliveries are whole-row copies, so a plain ``distinct`` is exact; it runs as a hash
+    aggregation with map-side combining, where deduplicating on line_id alone would need a
+    sort-based aggregation over every delivered row.
+    """
+    return manifest_lines.select(*LINE_COLUMNS).distinct()
 
 
 def with_uri(lines: DataFrame) -> DataFrame:
     """Add ``uri``, ``had_cr`` and ``had_bom`` to distinct manifest lines.
 
     Only a line at its manifest's lowest line_no loses a leading byte order mark.  Lines that
-    start with one are rare, so they alone are checked against the per-manifest first line
-    number (a partial aggregation), and the result is joined back on line_id, the key the
-    deduplication already partitioned by.
+    start with one are few, so only they are joined with the per-manifest first line number
+    (a partial aggregation); every other line passes through without any join.
     """
+    starts_bom = F.col("line").startswith(BOM)
     first = lines.groupBy(F.col("manifest_path").alias("_first_path")).agg(F.min("line_no").alias("_first_no"))
-    bom_first = (
-        lines.filter(F.col("line").startswith(BOM))
-        .select("line_id", "manifest_path", "line_no")
-        .join(first, (F.col("manifest_path") == F.col("_first_path")) & (F.col("line_no") == F.col("_first_no")),
-              "left_semi")
-        .select("line_id", F.lit(True).alias("_bom_first"))
+    plain = lines.filter(~starts_bom).withColumn("had_bom", F.lit(False))
+    marked = (
+        lines.filter(starts_bom)
+        .join(first, F.col("manifest_path") == F.col("_first_path"), "left")
+        .withColumn("had_bom", F.coalesce(F.col("line_no") == F.col("_first_no"), F.lit(False)))
+        .drop("_first_path", "_first_no")
     )
-    had_bom = F.coalesce(F.col("_bom_first"), F.lit(False))
     return (
-        lines.join(bom_first, "line_id", "left")
+        plain.unionByName(marked)
         .withColumn("had_cr", ends_with_cr(F.col("line")))
-        .withColumn("had_bom", had_bom)
-        .withColumn("uri", line_to_uri(F.col("line"), had_bom))
-        .drop("_bom_first")
+        .withColumn("uri", line_to_uri(F.col("line"), F.col("had_bom")))
+        .select(*lines.columns, "had_cr", "had_bom", "uri")
     )
 
 
