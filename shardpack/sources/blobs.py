@@ -268,7 +268,8 @@ def check_files_exist(df: DataFrame, uri_col: str = "uri", base_dir: str | None
                       mount_dir: str | None = None, threads: int = 16) -> None:
     """Fail, naming them, if listed URIs name no file or a directory (metadata calls only).
 
-    Distinct URIs are checked in parallel by the executors before anything is written.
+    Every listed URI is checked in place by the executors (no shuffle), before anything is
+    written; each task stats its files ``threads`` at a time.
     """
     import pyarrow as pa
 
@@ -298,7 +299,7 @@ def check_files_exist(df: DataFrame, uri_col: str = "uri", base_dir: str | None
                 yield pa.RecordBatch.from_pydict({"uri": [u for u, _ in bad], "problem": [k for _, k in bad]},
                                                  schema=pa.schema([("uri", pa.string()), ("problem", pa.string())]))
 
-    bad = df.select(F.col(uri_col)).distinct().mapInArrow(stat, "uri string, problem string").limit(20).collect()
+    bad = df.select(F.col(uri_col)).mapInArrow(stat, "uri string, problem string").limit(20).collect()
     if bad:
         names = ", ".join(f"{r['uri']!r} ({r['problem']})" for r in bad)
         raise MissingFilesError(f"listed URIs name no file: {names}")
