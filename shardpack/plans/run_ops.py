@@ -336,10 +336,11 @@ def compare_runs(spark: SparkSession, run_a: str, run_b: str) -> DataFrame:
 
 
 def median_ingest_time(manifest_lines: DataFrame) -> datetime:
-    """A cutoff between earlier and later deliveries: the approximate median ingest time."""
+    """A cutoff between earlier and later deliveries: the approximate median ingest time (UTC)."""
+    from datetime import timezone
+
     micros = manifest_lines.select(F.percentile_approx(F.unix_micros("ingested_at"), 0.5, 10000)).first()[0]
-    return manifest_lines.sparkSession.createDataFrame([(micros,)], "m long").select(
-        F.timestamp_micros("m")).first()[0]
+    return datetime.fromtimestamp(micros / 1_000_000, tz=timezone.utc)
 
 
 def compare_runs_job(spark: SparkSession, tables_dir: str, cutoff: datetime | None = None) -> DataFrame:

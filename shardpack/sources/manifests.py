@@ -151,9 +151,10 @@ def read_manifest_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     Spark's text source ends lines at LF, CRLF or CR, skips a UTF-8 byte order mark at the
     start of a file and decompresses by extension (a .gz manifest is one split).  The text
     source has no line number, so each line is tagged at the scan with its split (manifest,
-    block start) and a counter that rises in file order within the split; ranking on
-    (manifest, block start, counter) then gives true file order whatever the split size.
-    Every line is returned whole; nothing is trimmed; empty lines are dropped.
+    file, block start) and a counter that rises in file order within the split; ranking on
+    (manifest, file, block start, counter) then gives true file order whatever the split size.
+    A manifest given as a folder of part files is read in part-file name order.  Every line is
+    returned whole; nothing is trimmed; empty lines are dropped.
     """
     order = unique_paths(paths)
     if not order:
@@ -161,6 +162,7 @@ def read_manifest_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     scans = [
         spark.read.text(p).select(
             F.lit(i).alias("manifest_idx"),
+            F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_seq"),
             F.col("value").alias("uri"),
@@ -170,7 +172,7 @@ def read_manifest_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     lines = scans[0]
     for s in scans[1:]:
         lines = lines.unionByName(s)
-    numbered = with_dense_rank(lines.filter(F.length("uri") > 0), ["manifest_idx", "_block", "_seq"])
+    numbered = with_dense_rank(lines.filter(F.length("uri") > 0), ["manifest_idx", "_file", "_block", "_seq"])
     numbered = rank_within_groups(numbered, "ordinal", "manifest_idx", "position", max_groups=len(order))
     return numbered.select("manifest_idx", "position", "ordinal", "uri")
 
