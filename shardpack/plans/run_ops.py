@@ -21,7 +21,7 @@ from shardpack.operators.ordinal import rank_within_groups, with_dense_rank
 from shardpack.plans.pack import PackResult, pack_with_quarantine, publish_pointer, write_run
 from shardpack.session import scratch_path, ship_package
 from shardpack.sources import tables
-from shardpack.sources.blobs import with_digest
+from shardpack.sources.blobs import files_only, with_digest
 from shardpack.sources.hadoop_fs import HadoopFS
 from shardpack.sources.sequencefile import read_records, read_runs, read_sequence_files, write_many_runs, write_sequence_files
 
@@ -122,7 +122,7 @@ def verify_pack_roundtrip(spark: SparkSession, run: PackResult, store: DataFrame
     lines = run.rows.filter(F.col("status") == "packed").select(
         "line_id", "uri", "key", F.col("file_name").alias("expected_file")
     )
-    stored = store.filter(~F.col("is_dir")).select(F.col("uri").alias("_u"), F.col("content").alias("_src"))
+    stored = files_only(store).select(F.col("uri").alias("_u"), F.col("content").alias("_src"))
     back = read_sequence_files(spark, run.run_path).withColumn("_u", uri_of_key(F.col("key")))
     checked = lookup_join(back, stored, ["_u"], "left").select(
         "file_name", "pos_in_file", "key", F.md5("content").alias("_md5"),
@@ -433,7 +433,7 @@ def incremental_repack_changed(spark: SparkSession, run_a: str, candidates: Data
                                num_shards: int, root: str, run_ts) -> DataFrame:
     """Pack candidate URIs (uri, first ordinal) that ``run_a`` lacks with today's bytes."""
     n = clamp_shards(num_shards)
-    current = store.filter(~F.col("is_dir")).select("uri", "content")
+    current = files_only(store).select("uri", "content")
     old = read_sequence_files(spark, run_a).select(uri_of_key(F.col("key")).alias("uri"), F.col("content").alias("_old"))
     same = old.join(current, "uri").filter(F.col("_old") == F.col("content")).select("uri").distinct()
     selected = candidates.join(same, "uri", "left_anti")
