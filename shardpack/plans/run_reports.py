@@ -239,3 +239,117 @@ def storage_by_root(listing: DataFrame) -> DataFrame:
 def storage_by_root_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes under each root, split into finished runs, unfinished runs and the rest."""
     return storage_by_root(tables.output_listing(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by the tests.
+# ---------------------------------------------------------------------------------------------
+
+#: WITH-clause defining roots (with pointer text and target), runs (with time and state) and
+#: files (every file row with its root and run, if any).
+LISTING_MODEL_SQL = r"""
+dirs AS (SELECT path FROM output_listing WHERE is_dir),
+roots0 AS (
+  SELECT d.path AS root FROM dirs d
+  WHERE NOT EXISTS (SELECT 1 FROM dirs o WHERE o.path <> d.path AND starts_with(d.path, o.path || '/'))
+),
+roots AS (
+  SELECT r.root, p.text AS pointer_text, regexp_replace(p.text, '\r?\n$', '') AS target
+  FROM roots0 r LEFT JOIN output_listing p ON p.path = r.root || '/IToSeq.outputlocation' AND NOT p.is_dir
+),
+runs AS (
+  SELECT d.path AS run_path, r.root,
+         CASE WHEN regexp_matches(substr(d.path, length(r.root) + 8, 14), '^[0-9]{14}$')
+              THEN try_strptime(substr(d.path, length(r.root) + 8, 14), '%d%m%Y%H%M%S') END AS run_ts,
+         EXISTS (SELECT 1 FROM output_listing s WHERE s.path = d.path || '/_SUCCESS' AND NOT s.is_dir) AS finished
+  FROM dirs d JOIN roots0 r ON starts_with(d.path, r.root || '/')
+  WHERE regexp_matches(substr(d.path, length(r.root) + 2), '^IToSeq[0-9]{14}$')
+),
+files AS (
+  SELECT f.path, f.size_bytes, r.root, u.run_path, u.finished
+  FROM output_listing f JOIN roots0 r ON starts_with(f.path, r.root || '/')
+  LEFT JOIN runs u ON starts_with(f.path, u.run_path || '/')
+  WHERE NOT f.is_dir
+),
+latest AS (
+  SELECT root, arg_max(run_path, (run_ts, run_path)) AS latest_finished
+  FROM runs WHERE finished AND run_ts IS NOT NULL GROUP BY root
+)"""
+
+RESOLVE_RUN_POINTERS_SQL = f"""
+WITH {LISTING_MODEL_SQL}
+SELECT r.root, r.pointer_text, r.target,
+       CASE WHEN r.pointer_text IS NULL THEN 'no_pointer'
+            WHEN u.run_path IS NULL THEN 'missing_target'
+            WHEN NOT u.finished THEN 'unfinished_target' ELSE 'ok' END AS state,
+       l.latest_finished, coalesce(r.target = l.latest_finished, false) AS points_to_latest
+FROM roots r LEFT JOIN runs u ON u.run_path = r.target AND u.root = r.root LEFT JOIN latest l ON l.root = r.root
+"""
+
+AUDIT_RUN_DIRECTORIES_SQL = f"""
+WITH {LISTING_MODEL_SQL}, named AS (
+  SELECT f.*, regexp_extract(f.path, '[^/]*$') AS name,
+         regexp_extract(f.path, '^(.*)/', 1) = f.run_path AS direct
+  FROM files f WHERE f.run_path IS NOT NULL
+), tagged AS (
+  SELECT *, TRY_CAST(regexp_extract(name, '^n([0-9]+)-r-', 1) AS INTEGER) AS i FROM named
+), shard AS (
+  SELECT *, direct AND i IS NOT NULL AND name = printf('n%d-r-%05d', i, i) AS is_shard,
+         direct AND name = '_SUCCESS' AS is_success
+  FROM tagged
+), per AS (
+  SELECT run_path, count(*) FILTER (WHERE is_shard) AS shard_files,
+         coalesce(sum(size_bytes) FILTER (WHERE is_shard), 0) AS shard_bytes,
+         max(i) FILTER (WHERE is_shard) AS max_shard,
+         count(*) FILTER (WHERE NOT is_shard AND NOT is_success) AS other_files
+  FROM shard GROUP BY run_path
+)
+SELECT u.run_path, u.root, u.run_ts, u.finished, coalesce(p.shard_files, 0) AS shard_files,
+       coalesce(p.shard_bytes, 0) AS shard_bytes, p.max_shard,
+       CASE WHEN p.max_shard IS NULL THEN 0 ELSE p.max_shard + 1 - p.shard_files END AS holes,
+       coalesce(p.other_files, 0) AS other_files, coalesce(r.target = u.run_path, false) AS pointed
+FROM runs u LEFT JOIN per p USING (run_path) LEFT JOIN roots r USING (root)
+"""
+
+FIND_UNFINISHED_RUNS_SQL = f"""
+WITH {LISTING_MODEL_SQL}
+SELECT u.run_path, u.root,
+       EXISTS (SELECT 1 FROM output_listing t WHERE t.path = u.run_path || '/_temporary') AS has_temporary,
+       (SELECT count(*) FROM files f WHERE f.run_path = u.run_path) AS files,
+       (SELECT coalesce(sum(size_bytes), 0) FROM files f WHERE f.run_path = u.run_path) AS bytes,
+       coalesce(r.target = u.run_path, false) AS pointed
+FROM runs u LEFT JOIN roots r USING (root) WHERE NOT u.finished
+"""
+
+RETENTION_CLEANUP_PLAN_SQL = f"""
+WITH {LISTING_MODEL_SQL}, ranked AS (
+  SELECT u.*, coalesce(r.target = u.run_path, false) AS pointed,
+         u.finished AND row_number() OVER (PARTITION BY u.root, u.finished
+                                           ORDER BY u.run_ts DESC NULLS LAST, u.run_path DESC) <= 2 AS recent,
+         (SELECT coalesce(sum(size_bytes), 0) FROM files f WHERE f.run_path = u.run_path) AS bytes
+  FROM runs u LEFT JOIN roots r USING (root)
+)
+SELECT run_path, root, CASE WHEN pointed OR recent THEN 'keep' ELSE 'delete' END AS action,
+       CASE WHEN pointed THEN 'pointed' WHEN recent THEN 'recent' WHEN finished THEN 'old' ELSE 'unfinished' END
+         AS reason,
+       CASE WHEN pointed OR recent THEN 0 ELSE bytes END AS bytes_freed
+FROM ranked
+"""
+
+POINTER_REPAIR_PLAN_SQL = f"""
+WITH {LISTING_MODEL_SQL}
+SELECT r.root, r.pointer_text AS current, l.latest_finished AS proposed
+FROM roots r LEFT JOIN latest l USING (root)
+WHERE r.target IS DISTINCT FROM l.latest_finished
+"""
+
+STORAGE_BY_ROOT_SQL = f"""
+WITH {LISTING_MODEL_SQL}
+SELECT r.root,
+       (SELECT count(*) FROM runs u WHERE u.root = r.root) AS runs,
+       (SELECT count(*) FROM runs u WHERE u.root = r.root AND u.finished) AS finished_runs,
+       (SELECT coalesce(sum(size_bytes), 0) FROM files f WHERE f.root = r.root AND f.finished) AS finished_bytes,
+       (SELECT coalesce(sum(size_bytes), 0) FROM files f WHERE f.root = r.root AND NOT f.finished) AS unfinished_bytes,
+       (SELECT coalesce(sum(size_bytes), 0) FROM files f WHERE f.root = r.root AND f.run_path IS NULL) AS other_bytes
+FROM roots r
+"""

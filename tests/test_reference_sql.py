@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shardpack.plans import catalog, manifest_reports, pack, requests, sizing, stages
+from shardpack.plans import catalog, manifest_reports, pack, requests, run_reports, sizing, stages
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -34,11 +34,19 @@ CASES = [
     (sizing.plan_shard_count_job, sizing.PLAN_SHARD_COUNT_SQL),
     (sizing.shard_size_forecast_job, sizing.SHARD_SIZE_FORECAST_SQL),
     (pack.pack_with_quarantine_job, pack.PACK_WITH_QUARANTINE_SQL),
+    (requests.detect_run_name_collisions_job, requests.DETECT_RUN_NAME_COLLISIONS_SQL),
+    (catalog.top_largest_files_job, catalog.TOP_LARGEST_FILES_SQL),
+    (run_reports.resolve_run_pointers_job, run_reports.RESOLVE_RUN_POINTERS_SQL),
+    (run_reports.audit_run_directories_job, run_reports.AUDIT_RUN_DIRECTORIES_SQL),
+    (run_reports.find_unfinished_runs_job, run_reports.FIND_UNFINISHED_RUNS_SQL),
+    (run_reports.retention_cleanup_plan_job, run_reports.RETENTION_CLEANUP_PLAN_SQL),
+    (run_reports.pointer_repair_plan_job, run_reports.POINTER_REPAIR_PLAN_SQL),
+    (run_reports.storage_by_root_job, run_reports.STORAGE_BY_ROOT_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+@pytest.mark.parametrize("which", ["sf0.01", "sf0.1", "odd"])
 def test_matches_reference_sql(spark, job, sql, which):
     import os
 
