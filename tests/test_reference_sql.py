@@ -54,3 +54,15 @@ def test_matches_reference_sql(spark, job, sql, which):
 
     tables_dir = os.path.join(tables_root(), which)
     assert_same_rows(job(spark, tables_dir), tables_dir, sql)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "sf0.1"])
+def test_pack_requests_match_reference_sql(spark, which):
+    import os
+
+    from shardpack.plans import request_runs
+    from tests.conftest import tables_root
+
+    tables_dir = os.path.join(tables_root(), which)
+    assert_same_rows(request_runs.run_pack_requests_job(spark, tables_dir), tables_dir,
+                     request_runs.RUN_PACK_REQUESTS_SQL)
