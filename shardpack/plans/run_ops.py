@@ -23,6 +23,7 @@ from shardpack.session import scratch_path, ship_package
 from shardpack.sources import tables
 from shardpack.sources.blobs import files_only, with_digest
 from shardpack.sources.hadoop_fs import HadoopFS
+from shardpack.sources.manifests import LINE_URIS_SQL
 from shardpack.sources.sequencefile import read_records, read_runs, read_sequence_files, write_many_runs, write_sequence_files
 
 #: Run time used for runs that jobs build as their own input, so that repeated runs of a
@@ -456,3 +457,107 @@ def incremental_repack_changed_job(spark: SparkSession, tables_dir: str, num_sha
     candidates = whole.groupBy("uri").agg(F.min("ordinal").alias("_first"))
     return incremental_repack_changed(spark, a.run_path, candidates, store, num_shards,
                                       scratch_path(spark, "inc-repack"), BUILD_RUN_TS)
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by the tests.
+# ---------------------------------------------------------------------------------------------
+
+def packed_records_sql(num_shards: int = 7, where: str = "TRUE", partition: str = "", source: str = "kept") -> str:
+    """WITH-clause (after LINE_URIS_SQL) defining ``packed``: the records of a quarantining pack.
+
+    ``where`` filters kept lines; ``partition`` (e.g. 'manifest_path,') numbers each group apart.
+    """
+    order = f"{partition} manifest_path, line_no" if partition else "manifest_path, line_no"
+    over = f"PARTITION BY {partition.rstrip(', ')} " if partition else ""
+    return f""", st AS (
+  SELECT k.* EXCLUDE (content), coalesce(s.content, ''::BLOB) AS content
+  FROM {source} k JOIN file_store s ON s.uri = k.uri AND NOT s.is_dir WHERE {where}
+), o AS (
+  SELECT *, row_number() OVER ({over}ORDER BY {order}) - 1 AS ordinal FROM st
+), packed AS (
+  SELECT *, CAST(ordinal % {num_shards} AS INTEGER) AS shard,
+         uri || '_r_' || (ordinal % {num_shards}) AS key,
+         printf('n%d-r-%05d', ordinal % {num_shards}, ordinal % {num_shards}) AS file_name,
+         row_number() OVER (PARTITION BY {partition} ordinal % {num_shards}
+                            ORDER BY uri || '_r_' || (ordinal % {num_shards}), ordinal) - 1 AS pos_in_file
+  FROM o
+)"""
+
+
+_PACKED7 = LINE_URIS_SQL + ", kept_c AS (SELECT *, NULL::BLOB AS content FROM kept)" + packed_records_sql(7, source="kept_c")
+
+READ_SEQUENCE_FILES_SQL = f"""
+WITH {_PACKED7}
+SELECT file_name, pos_in_file, key, content, octet_length(content) AS n_bytes FROM packed
+"""
+
+EXPORT_RUN_MANIFEST_SQL = f"""
+WITH {_PACKED7}
+SELECT file_name, pos_in_file, key, uri, octet_length(content) AS n_bytes FROM packed
+"""
+
+WRITE_SEQUENCE_FILES_SQL = f"""
+WITH {_PACKED7}
+SELECT file_name, shard, count(*) AS records, sum(octet_length(content)) AS bytes, min(key) AS first_key,
+       max(key) AS last_key
+FROM packed GROUP BY file_name, shard
+"""
+
+SHARD_BALANCE_REPORT_SQL = f"""
+WITH {_PACKED7}, per AS (
+  SELECT shard, count(*) AS records, sum(octet_length(content)) AS bytes, max(octet_length(content)) AS largest
+  FROM packed GROUP BY shard
+)
+SELECT *, CASE WHEN sum(bytes) OVER () > 0 THEN bytes / sum(bytes) OVER () END AS byte_share FROM per
+"""
+
+VERIFY_PACK_ROUNDTRIP_SQL = f"""
+WITH {_PACKED7}
+SELECT line_id, uri, key, file_name AS expected_file, true AS found, true AS bytes_equal FROM packed
+"""
+
+UNPACK_RUN_SQL = f"""
+WITH {_PACKED7}
+SELECT key, uri, octet_length(content) AS n_bytes, md5(content) AS content_md5 FROM packed
+"""
+
+REPACK_RUN_SQL = f"""
+WITH {_PACKED7}, n AS (
+  SELECT *, row_number() OVER (ORDER BY shard, pos_in_file) - 1 AS num FROM packed
+)
+SELECT key AS old_key, file_name AS old_file, pos_in_file AS old_pos, uri, CAST(num % 5 AS INTEGER) AS shard,
+       uri || '_r_' || (num % 5) AS key, printf('n%d-r-%05d', num % 5, num % 5) AS file_name,
+       octet_length(content) AS n_bytes, md5(content) AS content_md5
+FROM n
+"""
+
+INCREMENTAL_PACK_NEW_LINES_SQL = f"""
+WITH {_PACKED7}
+SELECT line_id, uri, ordinal, shard, key, octet_length(content) AS n_bytes, md5(content) AS content_md5 FROM packed
+"""
+
+COMPACT_SMALL_RUNS_SQL = f"""
+WITH {LINE_URIS_SQL}, kept_c AS (SELECT *, NULL::BLOB AS content FROM kept)
+{packed_records_sql(2, partition="manifest_path,", source="kept_c")}, n AS (
+  SELECT *, row_number() OVER (ORDER BY manifest_path, shard, pos_in_file) - 1 AS num FROM packed
+)
+SELECT manifest_path, file_name AS old_file, pos_in_file AS old_pos, CAST(num % 7 AS INTEGER) AS shard,
+       uri || '_r_' || (num % 7) AS key, octet_length(content) AS n_bytes, md5(content) AS content_md5
+FROM n
+"""
+
+MERGE_RUNS_SQL = f"""
+WITH {LINE_URIS_SQL}, mp AS (
+  SELECT manifest_path, row_number() OVER (ORDER BY manifest_path) AS i, count(*) OVER () AS c
+  FROM (SELECT DISTINCT manifest_path FROM manifest_lines)
+), halves AS (
+  SELECT k.*, CASE WHEN mp.i <= (mp.c + 1) // 2 THEN 'A' ELSE 'B' END AS run, NULL::BLOB AS content
+  FROM kept k JOIN mp USING (manifest_path)
+){packed_records_sql(4, partition="run,", source="halves")}, n AS (
+  SELECT *, row_number() OVER (ORDER BY run, shard, pos_in_file) - 1 AS num FROM packed
+)
+SELECT run, key AS old_key, file_name AS old_file, pos_in_file AS old_pos, CAST(num % 7 AS INTEGER) AS shard,
+       uri || '_r_' || (num % 7) AS key, octet_length(content) AS n_bytes, md5(content) AS content_md5
+FROM n
+"""

@@ -66,3 +66,30 @@ def test_pack_requests_match_reference_sql(spark, which):
     tables_dir = os.path.join(tables_root(), which)
     assert_same_rows(request_runs.run_pack_requests_job(spark, tables_dir), tables_dir,
                      request_runs.RUN_PACK_REQUESTS_SQL)
+
+
+RUN_CASES = [
+    ("read_sequence_files_job", "READ_SEQUENCE_FILES_SQL"),
+    ("export_run_manifest_job", "EXPORT_RUN_MANIFEST_SQL"),
+    ("write_sequence_files_job", "WRITE_SEQUENCE_FILES_SQL"),
+    ("shard_balance_report_job", "SHARD_BALANCE_REPORT_SQL"),
+    ("verify_pack_roundtrip_job", "VERIFY_PACK_ROUNDTRIP_SQL"),
+    ("unpack_run_job", "UNPACK_RUN_SQL"),
+    ("repack_run_job", "REPACK_RUN_SQL"),
+    ("compact_small_runs_job", "COMPACT_SMALL_RUNS_SQL"),
+    ("merge_runs_job", "MERGE_RUNS_SQL"),
+]
+
+
+@pytest.mark.parametrize("job,sql", RUN_CASES, ids=[c[0] for c in RUN_CASES])
+def test_run_operations_match_reference_sql(spark, tables_dir, job, sql):
+    from shardpack.plans import run_ops
+
+    assert_same_rows(getattr(run_ops, job)(spark, tables_dir), tables_dir, getattr(run_ops, sql))
+
+
+def test_incremental_pack_matches_reference_sql(spark, tables_dir):
+    from shardpack.plans import request_runs, run_ops
+
+    assert_same_rows(request_runs.incremental_pack_new_lines_job(spark, tables_dir), tables_dir,
+                     run_ops.INCREMENTAL_PACK_NEW_LINES_SQL)
