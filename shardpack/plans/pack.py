@@ -269,3 +269,21 @@ FROM o
 UNION ALL
 SELECT line_id, manifest_path, uri, status, NULL, NULL, NULL, NULL, NULL, NULL FROM st WHERE status <> 'packed'
 """
+
+PACK_READY_MANIFESTS_SQL = f"""
+WITH {LINE_URIS_SQL}, ready AS (
+  SELECT k.manifest_path FROM kept k LEFT JOIN file_store s ON s.uri = k.uri
+  GROUP BY k.manifest_path HAVING bool_and(coalesce(NOT s.is_dir, false))
+), r AS (
+  SELECT k.*, coalesce(s.content, ''::BLOB) AS content,
+         row_number() OVER (ORDER BY k.manifest_path, k.line_no) - 1 AS ordinal
+  FROM kept k JOIN file_store s ON s.uri = k.uri
+  WHERE k.manifest_path IN (SELECT manifest_path FROM ready)
+), keyed AS (
+  SELECT *, CAST(ordinal % 7 AS INTEGER) AS shard, uri || '_r_' || (ordinal % 7) AS key FROM r
+)
+SELECT line_id, ordinal, uri, shard, key, printf('n%d-r-%05d', shard, shard) AS file_name,
+       row_number() OVER (PARTITION BY shard ORDER BY key, ordinal) - 1 AS pos_in_file,
+       octet_length(content) AS n_bytes, md5(content) AS content_md5
+FROM keyed
+"""

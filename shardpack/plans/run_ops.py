@@ -561,3 +561,13 @@ SELECT run, key AS old_key, file_name AS old_file, pos_in_file AS old_pos, CAST(
        uri || '_r_' || (num % 7) AS key, octet_length(content) AS n_bytes, md5(content) AS content_md5
 FROM n
 """
+
+LOOKUP_KEYS_IN_RUN_SQL = f"""
+WITH {_PACKED7}, files AS (
+  SELECT uri, regexp_extract(uri, '^(.*)/', 1) AS parent FROM file_store WHERE NOT is_dir
+), chosen AS (SELECT parent FROM files GROUP BY parent ORDER BY count(*) DESC, parent LIMIT 1),
+unl AS (SELECT uri FROM file_store WHERE NOT is_dir AND uri NOT IN (SELECT uri FROM lines) ORDER BY uri LIMIT 1),
+q AS (SELECT uri FROM files WHERE parent IN (SELECT parent FROM chosen) UNION SELECT uri FROM unl)
+SELECT q.uri, p.file_name, p.pos_in_file, octet_length(p.content) AS n_bytes, md5(p.content) AS content_md5
+FROM q LEFT JOIN packed p ON p.uri = q.uri
+"""

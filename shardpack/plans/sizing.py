@@ -149,3 +149,12 @@ SELECT CAST(num_shards AS INTEGER) AS num_shards, max(b) AS max_bytes, min(b) AS
        max(r) AS max_records, min(r) AS min_records
 FROM per GROUP BY num_shards
 """
+
+CHOOSE_SHARDS_FOR_TARGET_SQL = f"""
+WITH {SIZED_LINES_SQL}, total AS (SELECT count(*) AS k FROM sized),
+ns AS (SELECT i, CAST(2 ** i AS BIGINT) AS n FROM range(0, 48) t(i), total WHERE 2 ** i < 2 * greatest(k, 1)),
+per AS (SELECT ns.i, ns.n, z.ord % ns.n AS s, sum(z.n_bytes) AS b FROM ns JOIN sized z ON TRUE GROUP BY ALL),
+mx AS (SELECT i, n, max(b) AS mb FROM per GROUP BY i, n),
+pick AS (SELECT min(i) AS i FROM mx, total WHERE mb <= 67108864 OR n >= k)
+SELECT CAST(n AS INTEGER) AS num_shards, mb AS max_bytes, CAST(i + 1 AS INTEGER) AS rounds FROM mx JOIN pick USING (i)
+"""

@@ -12,6 +12,7 @@ CASES = [
     (catalog.detect_file_types_job, catalog.DETECT_FILE_TYPES_SQL),
     (catalog.files_per_directory_job, catalog.FILES_PER_DIRECTORY_SQL),
     (catalog.size_histogram_by_type_job, catalog.SIZE_HISTOGRAM_BY_TYPE_SQL),
+    (catalog.duplicate_content_groups_job, catalog.DUPLICATE_CONTENT_GROUPS_SQL),
     (manifest_reports.dedupe_manifest_deliveries_job, manifest_reports.DEDUPE_MANIFEST_DELIVERIES_SQL),
     (manifest_reports.validate_manifest_lines_job, manifest_reports.VALIDATE_MANIFEST_LINES_SQL),
     (manifest_reports.missing_files_report_job, manifest_reports.MISSING_FILES_REPORT_SQL),
@@ -29,6 +30,11 @@ CASES = [
     (stages.shard_keys_job, stages.SHARD_KEYS_SQL),
     (stages.plan_pack_layout_job, stages.PLAN_PACK_LAYOUT_SQL),
     (stages.manifest_readiness_job, stages.MANIFEST_READINESS_SQL),
+    (stages.fetch_ready_blobs_job, stages.FETCH_READY_BLOBS_SQL),
+    (stages.route_to_shards_job, stages.ROUTE_TO_SHARDS_SQL),
+    (stages.parse_shard_keys_job, stages.PARSE_SHARD_KEYS_SQL),
+    (pack.pack_ready_manifests_job, pack.PACK_READY_MANIFESTS_SQL),
+    (sizing.choose_shards_for_target_job, sizing.CHOOSE_SHARDS_FOR_TARGET_SQL),
     (requests.validate_pack_requests_job, requests.VALIDATE_PACK_REQUESTS_SQL),
     (requests.request_summary_by_root_job, requests.REQUEST_SUMMARY_BY_ROOT_SQL),
     (sizing.plan_shard_count_job, sizing.PLAN_SHARD_COUNT_SQL),
@@ -78,6 +84,7 @@ RUN_CASES = [
     ("repack_run_job", "REPACK_RUN_SQL"),
     ("compact_small_runs_job", "COMPACT_SMALL_RUNS_SQL"),
     ("merge_runs_job", "MERGE_RUNS_SQL"),
+    ("lookup_keys_in_run_job", "LOOKUP_KEYS_IN_RUN_SQL"),
 ]
 
 
