@@ -571,3 +571,39 @@ q AS (SELECT uri FROM files WHERE parent IN (SELECT parent FROM chosen) UNION SE
 SELECT q.uri, p.file_name, p.pos_in_file, octet_length(p.content) AS n_bytes, md5(p.content) AS content_md5
 FROM q LEFT JOIN packed p ON p.uri = q.uri
 """
+
+
+def compare_runs_sql(cutoff_iso: str) -> str:
+    """Reference SQL of compare_runs for runs split at ``cutoff_iso`` (UTC)."""
+    return f"""
+WITH {LINE_URIS_SQL}, files AS (
+  SELECT uri, md5(coalesce(content, ''::BLOB)) AS m FROM file_store WHERE NOT is_dir
+), a AS (
+  SELECT k.uri, count(*) AS n, list_sort(list_distinct(list(f.m))) AS ms FROM kept k JOIN files f USING (uri)
+  WHERE k.ingested_at < TIMESTAMPTZ '{cutoff_iso}' GROUP BY k.uri
+), b AS (
+  SELECT k.uri, count(*) AS n, list_sort(list_distinct(list(f.m))) AS ms FROM kept k JOIN files f USING (uri)
+  GROUP BY k.uri
+)
+SELECT coalesce(a.uri, b.uri) AS uri, coalesce(a.n, 0) AS in_a, coalesce(b.n, 0) AS in_b,
+       CASE WHEN a.uri IS NULL THEN 'added' WHEN b.uri IS NULL THEN 'removed'
+            WHEN a.ms <> b.ms THEN 'changed' ELSE 'same' END AS change
+FROM a FULL JOIN b USING (uri)
+"""
+
+
+def incremental_repack_changed_sql(cutoff_iso: str) -> str:
+    """Reference SQL of incremental_repack_changed for an earlier run split at ``cutoff_iso``."""
+    return f"""
+WITH {LINE_URIS_SQL}, files AS (
+  SELECT uri, coalesce(content, ''::BLOB) AS c FROM file_store WHERE NOT is_dir
+), packed AS (
+  SELECT k.*, f.c, row_number() OVER (ORDER BY k.manifest_path, k.line_no) - 1 AS ordinal
+  FROM kept k JOIN files f USING (uri)
+), a AS (SELECT DISTINCT k.uri FROM kept k JOIN files f USING (uri) WHERE k.ingested_at < TIMESTAMPTZ '{cutoff_iso}'),
+cand AS (SELECT uri, min(ordinal) AS first FROM packed GROUP BY uri),
+sel AS (SELECT c.uri, row_number() OVER (ORDER BY c.first) - 1 AS num FROM cand c WHERE c.uri NOT IN (SELECT uri FROM a))
+SELECT s.uri, CAST(s.num % 7 AS INTEGER) AS shard, s.uri || '_r_' || (s.num % 7) AS key,
+       octet_length(f.c) AS n_bytes, md5(f.c) AS content_md5
+FROM sel s JOIN files f USING (uri)
+"""
