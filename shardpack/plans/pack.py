@@ -32,9 +32,10 @@ from shardpack.sources.blobs import (
     check_all_files, check_files_exist, fetch_from_table, file_reader, with_verdict,
 )
 from shardpack.sources.hadoop_fs import HadoopFS
-from shardpack.sources.manifests import kept_lines, ordered_kept_lines, read_manifest_files, unique_paths
+from shardpack.sources.manifests import (
+    LINE_URIS_SQL, kept_lines, ordered_kept_lines, read_manifest_files, unique_paths,
+)
 from shardpack.sources.sequencefile import read_records, write_sequence_files
-from shardpack.sources.manifests import LINE_URIS_SQL
 
 
 class RunExistsError(FileExistsError):

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shardpack.functions.keys import clamp_shards, shard_file_name, shard_key, uri_of_key
@@ -39,7 +39,8 @@ def quarantine_run(spark: SparkSession, tables_dir: str, num_shards: int = 7, li
                                 manifests=manifests, line_filter=line_filter)
 
 
-def old_shard(file_name_col) -> "F.Column":
+def old_shard(file_name_col: Column) -> Column:
+    """The shard number in a shard file name n<i>-r-<iiiii>."""
     return F.regexp_extract(file_name_col, r"^n([0-9]+)-r-", 1).cast("int")
 
 

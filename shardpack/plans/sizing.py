@@ -16,8 +16,7 @@ from shardpack.operators.joins import lookup_join
 from shardpack.operators.ordinal import with_dense_rank
 from shardpack.operators.shards import byte_balanced_shards
 from shardpack.sources import tables
-from shardpack.sources.manifests import kept_lines
-from shardpack.sources.manifests import LINE_URIS_SQL
+from shardpack.sources.manifests import LINE_URIS_SQL, kept_lines
 
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 FORECAST_COUNTS = [2**i for i in range(11)]
