@@ -16,10 +16,15 @@ from pyspark.sql import functions as F
 from shardpack.session import checkpoint_dir
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
+def _range_partitioned(df: DataFrame, order_cols: list[str], partitions: int | None) -> DataFrame:
+    """Range partitions on the order; without an explicit count, AQE may merge adjacent ranges.
+
+    Adaptive execution only ever merges neighbouring ranges, so partition i still holds keys
+    before partition i + 1 and the global order is kept.
+    """
     if partitions:
-        return partitions
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return df.repartitionByRange(partitions, *order_cols)
+    return df.repartitionByRange(*order_cols)
 
 
 def with_dense_rank(df: DataFrame, order_cols: list[str], name: str = "ordinal",
@@ -30,7 +35,7 @@ def with_dense_rank(df: DataFrame, order_cols: list[str], name: str = "ordinal",
     The result is checkpointed, so it can be reused by several actions at no extra cost.
     """
     checkpoint_dir(df.sparkSession)
-    ordered = df.repartitionByRange(_partitions(df, partitions), *order_cols).sortWithinPartitions(*order_cols)
+    ordered = _range_partitioned(df, order_cols, partitions).sortWithinPartitions(*order_cols)
     tagged = (
         ordered.withColumn("_rk_part", F.spark_partition_id())
         .withColumn("_rk_row", F.monotonically_increasing_id())

@@ -55,3 +55,16 @@ def test_running_sum_is_exclusive_prefix(spark):
     for r, v in vals:
         assert got[r] == acc
         acc += v
+
+
+def test_dense_rank_is_exact_when_adaptive_execution_merges_ranges(spark):
+    rows = [(f"m{i % 7}", i) for i in range(5000)]
+    df = spark.createDataFrame(rows, "path string, n long").repartition(9)
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        ranked = with_dense_rank(df, ["path", "n"])
+        got = {(r.path, r.n): r.ordinal for r in ranked.collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    expected = {k: i for i, k in enumerate(sorted(rows))}
+    assert got == expected
