@@ -155,11 +155,14 @@ def pack(spark: SparkSession, manifests: list[str], num_shards: int, root: str,
 # Packing the manifest_lines table against the file_store table
 # ---------------------------------------------------------------------------------------------
 
-def sorted_paths(manifests: list[str] | None) -> list[str] | None:
-    return None if manifests is None else sorted(unique_paths(manifests), key=lambda p: p.encode("utf-8"))
+def sorted_paths(manifests):
+    """A list of paths in UTF-8 byte order (a DataFrame of manifests is ordered by Spark)."""
+    if manifests is None or isinstance(manifests, DataFrame):
+        return manifests
+    return sorted(unique_paths(manifests), key=lambda p: p.encode("utf-8"))
 
 
-def pack_manifests(manifest_lines: DataFrame, store: DataFrame, manifests: list[str] | None, num_shards: int,
+def pack_manifests(manifest_lines: DataFrame, store: DataFrame, manifests, num_shards: int,
                    root: str, run_ts: datetime | str | None = None) -> PackResult:
     """Pack every kept line of the chosen manifests (all by default), failing on a missing file."""
     lines = ordered_kept_lines(manifest_lines, sorted_paths(manifests))
@@ -171,7 +174,7 @@ def pack_manifests(manifest_lines: DataFrame, store: DataFrame, manifests: list[
     return PackResult(result.run_path, rows)
 
 
-def pack_manifests_job(spark: SparkSession, tables_dir: str, manifests: list[str] | None = None,
+def pack_manifests_job(spark: SparkSession, tables_dir: str, manifests=None,
                        num_shards: int = 7, root: str | None = None,
                        run_ts: datetime | str | None = None) -> DataFrame:
     """Pack the listed files into N shards and return each line's record as read back."""
@@ -189,7 +192,7 @@ def pack_ready_manifests_job(spark: SparkSession, tables_dir: str, num_shards: i
     return pack_manifests_job(spark, tables_dir, ready_manifests(ml, store), num_shards, root, run_ts)
 
 
-def classify_lines(manifest_lines: DataFrame, store: DataFrame, manifests: list[str] | None = None,
+def classify_lines(manifest_lines: DataFrame, store: DataFrame, manifests=None,
                    line_filter=None) -> DataFrame:
     """Kept lines with status 'packed', 'directory' or 'missing'.
 
@@ -205,7 +208,7 @@ def classify_lines(manifest_lines: DataFrame, store: DataFrame, manifests: list[
 
 def pack_with_quarantine(manifest_lines: DataFrame, store: DataFrame, num_shards: int, root: str,
                          run_ts: datetime | str | None = None, quarantine_path: str | None = None,
-                         manifests: list[str] | None = None, line_filter=None) -> PackResult:
+                         manifests=None, line_filter=None) -> PackResult:
     """Pack lines naming files; set lines naming nothing or a directory aside instead of failing.
 
     Quarantined lines are written as a Parquet table at ``quarantine_path`` when given.

@@ -32,7 +32,7 @@ BUILD_RUN_TS = "2027-01-01T00:00:00"
 
 
 def quarantine_run(spark: SparkSession, tables_dir: str, num_shards: int = 7, line_filter=None,
-                   manifests: list[str] | None = None, run_ts=BUILD_RUN_TS, label: str = "run") -> PackResult:
+                   manifests=None, run_ts=BUILD_RUN_TS, label: str = "run") -> PackResult:
     """A run packed from the tables with missing files set aside, under a fresh root."""
     ml, store = tables.manifest_lines(spark, tables_dir), tables.file_store(spark, tables_dir)
     return pack_with_quarantine(ml, store, num_shards, scratch_path(spark, label), run_ts,
@@ -215,10 +215,10 @@ def merge_runs(spark: SparkSession, runs: dict[str, str], num_shards: int, root:
 def merge_runs_job(spark: SparkSession, tables_dir: str, num_shards: int = 7) -> DataFrame:
     """Two 4-shard runs over the two halves of the manifests, merged into one run of N shards."""
     ml = tables.manifest_lines(spark, tables_dir)
-    paths = sorted((r[0] for r in ml.select("manifest_path").distinct().collect()), key=lambda p: p.encode("utf-8"))
-    half = (len(paths) + 1) // 2
-    a = quarantine_run(spark, tables_dir, 4, manifests=paths[:half], label="merge-a")
-    b = quarantine_run(spark, tables_dir, 4, manifests=paths[half:], label="merge-b")
+    paths = with_dense_rank(ml.select("manifest_path").distinct(), ["manifest_path"], "_m")
+    half = (paths.count() + 1) // 2
+    a = quarantine_run(spark, tables_dir, 4, manifests=paths.filter(F.col("_m") < half), label="merge-a")
+    b = quarantine_run(spark, tables_dir, 4, manifests=paths.filter(F.col("_m") >= half), label="merge-b")
     return merge_runs(spark, {"A": a.run_path, "B": b.run_path}, num_shards, scratch_path(spark, "merged"), BUILD_RUN_TS)[1]
 
 

@@ -76,12 +76,23 @@ def line_uris(manifest_lines: DataFrame) -> DataFrame:
     return with_uri(distinct_lines(manifest_lines))
 
 
-def kept_lines(manifest_lines: DataFrame, manifests: list[str] | None = None) -> DataFrame:
+def select_manifests(manifest_lines: DataFrame, manifests) -> DataFrame:
+    """Rows of the chosen manifests: a list of paths, or a DataFrame with a manifest_path column.
+
+    A list is applied as a filter; a DataFrame (which may hold any number of manifests) is
+    applied as a skew-safe semi-join, so the choice never passes through the driver.
+    """
+    if manifests is None:
+        return manifest_lines
+    if isinstance(manifests, DataFrame):
+        chosen = manifests.select("manifest_path").distinct()
+        return lookup_join(manifest_lines, chosen, ["manifest_path"], "left_semi")
+    return manifest_lines.filter(F.col("manifest_path").isin(unique_paths(manifests)))
+
+
+def kept_lines(manifest_lines: DataFrame, manifests=None) -> DataFrame:
     """Distinct lines with a non-empty URI, optionally only those of the given manifests."""
-    lines = manifest_lines
-    if manifests is not None:
-        lines = lines.filter(F.col("manifest_path").isin(unique_paths(manifests)))
-    return line_uris(lines).filter(F.length("uri") > 0)
+    return line_uris(select_manifests(manifest_lines, manifests)).filter(F.length("uri") > 0)
 
 
 def check_manifests_exist(manifest_lines: DataFrame, manifests: list[str]) -> None:
@@ -128,12 +139,16 @@ def read_manifest_table(manifest_lines: DataFrame, manifests: list[str] | None =
     )
 
 
-def ordered_kept_lines(manifest_lines: DataFrame, manifests: list[str] | None = None) -> DataFrame:
-    """Kept lines with their global ``ordinal`` only (no per-manifest position)."""
-    if manifests is not None:
+def ordered_kept_lines(manifest_lines: DataFrame, manifests=None) -> DataFrame:
+    """Kept lines with their global ``ordinal`` only (no per-manifest position).
+
+    With a list of paths the manifests keep the list's order; with no choice, or a DataFrame of
+    manifests, they are ordered by path in UTF-8 byte order.
+    """
+    if manifests is not None and not isinstance(manifests, DataFrame):
         check_manifests_exist(manifest_lines, manifests)
     kept = kept_lines(manifest_lines, manifests)
-    if manifests is None:
+    if manifests is None or isinstance(manifests, DataFrame):
         return with_dense_rank(kept, ["manifest_path", "line_no"])
     order = unique_paths(manifests)
     index = F.create_map(*[x for i, p in enumerate(order) for x in (F.lit(p), F.lit(i))])
