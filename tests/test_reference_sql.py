@@ -72,6 +72,8 @@ def test_pack_requests_match_reference_sql(spark, which):
     tables_dir = os.path.join(tables_root(), which)
     assert_same_rows(request_runs.run_pack_requests_job(spark, tables_dir), tables_dir,
                      request_runs.RUN_PACK_REQUESTS_SQL)
+    assert_same_rows(request_runs.request_backlog_job(spark, tables_dir), tables_dir,
+                     request_runs.REQUEST_BACKLOG_SQL)
 
 
 RUN_CASES = [
