@@ -23,6 +23,7 @@ CASES = [
     (manifest_reports.manifest_size_skew_job, manifest_reports.MANIFEST_SIZE_SKEW_SQL),
     (manifest_reports.manifest_quality_report_job, manifest_reports.MANIFEST_QUALITY_REPORT_SQL),
     (manifest_reports.manifest_from_listing_job, manifest_reports.MANIFEST_FROM_LISTING_SQL),
+    (manifest_reports.manifest_overlap_summary_job, manifest_reports.MANIFEST_OVERLAP_SUMMARY_SQL),
     (stages.read_manifests_job, stages.READ_MANIFESTS_SQL),
     (stages.batch_uris_job, stages.BATCH_URIS_SQL),
     (stages.explode_batches_job, stages.EXPLODE_BATCHES_SQL),
