@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from shardpack.functions.lines import BOM, ends_with_cr, line_to_uri
 from shardpack.operators.joins import lookup_join
 from shardpack.operators.ordinal import rank_within_groups, with_dense_rank
+from shardpack.session import checkpoint_dir
 
 LINE_COLUMNS = ["line_id", "manifest_path", "line_no", "line", "written_at", "ingested_at"]
 
@@ -85,7 +86,8 @@ def select_manifests(manifest_lines: DataFrame, manifests) -> DataFrame:
     if manifests is None:
         return manifest_lines
     if isinstance(manifests, DataFrame):
-        chosen = manifests.select("manifest_path").distinct()
+        checkpoint_dir(manifest_lines.sparkSession)
+        chosen = manifests.select("manifest_path").distinct().checkpoint(eager=True)
         return lookup_join(manifest_lines, chosen, ["manifest_path"], "left_semi")
     return manifest_lines.filter(F.col("manifest_path").isin(unique_paths(manifests)))
 
