@@ -26,7 +26,7 @@ from shardpack.functions.keys import clamp_shards
 from shardpack.functions.runs import POINTER_NAME, run_path_for
 from shardpack.operators.ordinal import with_dense_rank
 from shardpack.operators.shards import add_keys, assign_shards, layout_positions
-from shardpack.session import scratch_path, ship_package
+from shardpack.session import checkpoint_dir, scratch_path, ship_package
 from shardpack.sources import tables
 from shardpack.sources.blobs import (
     check_all_files, check_files_exist, fetch_from_table, file_reader, with_verdict,
@@ -214,6 +214,7 @@ def pack_with_quarantine(manifest_lines: DataFrame, store: DataFrame, num_shards
     Quarantined lines are written as a Parquet table at ``quarantine_path`` when given.
     """
     spark = manifest_lines.sparkSession
+    checkpoint_dir(spark)
     classified = classify_lines(manifest_lines, store, sorted_paths(manifests), line_filter).checkpoint(eager=True)
     good = with_dense_rank(classified.filter(F.col("status") == "packed"), ["manifest_path", "line_no"])
     bad = classified.filter(F.col("status") != "packed")

@@ -19,7 +19,7 @@ from shardpack.functions.uris import has_scheme, parent_of, uri_path
 from shardpack.operators.joins import lookup_join
 from shardpack.operators.ordinal import rank_within_groups, with_dense_rank
 from shardpack.plans.pack import PackResult, pack_with_quarantine, publish_pointer, write_run
-from shardpack.session import scratch_path, ship_package
+from shardpack.session import checkpoint_dir, scratch_path, ship_package
 from shardpack.sources import tables
 from shardpack.sources.blobs import files_only, with_digest
 from shardpack.sources.hadoop_fs import HadoopFS
@@ -418,6 +418,7 @@ def compact_small_runs_job(spark: SparkSession, tables_dir: str, num_shards: int
 
 def export_run_manifest(spark: SparkSession, run_path: str, index_path: str | None = None) -> DataFrame:
     """file_name, pos_in_file, key, uri, n_bytes for every record; written beside the run."""
+    checkpoint_dir(spark)
     index = read_records(spark, run_path).select(
         "file_name", "pos_in_file", "key", uri_of_key(F.col("key")).alias("uri"), "n_bytes"
     ).checkpoint(eager=True)
