@@ -1,8 +1,8 @@
 """Find personal data in whole texts: email and IP addresses, card and phone numbers.
 
 Exact patterns find the usual forms.  A character-level tagger, trained on such spans in a bounded
-sample of the texts, adds spans that look alike but miss a pattern, for instance a card number with
-a mistyped digit.  It reads overlapping windows around every digit and at sign, without which none
+sample of the texts, adds spans that look alike but miss a pattern, for instance a phone number that
+runs into other digits; a card number must pass its checksum in any case.  It reads overlapping windows around every digit and at sign, without which none
 of these kinds can be written; each character takes its tag from the window that holds it nearest to
 the middle, and the tags of a text are then joined to spans across windows.
 
@@ -122,7 +122,8 @@ def _runs(numbers: list[int], tags: np.ndarray) -> list[Span]:
 def _plausible(text: str, span: Span) -> bool:
     kind, start, end = span
     part = text[start:end]
-    return len(_DIGITS.findall(part)) >= _LEAST_DIGITS[kind] and (kind != "email" or "@" in part.strip("@"))
+    digits = "".join(_DIGITS.findall(part))
+    return len(digits) >= _LEAST_DIGITS[kind] and (kind != "email" or "@" in part.strip("@")) and (kind != "card" or _luhn(digits))
 
 
 def find(docs: DataFrame, tagger: Tagger | None, keep: list[str] | None = None) -> DataFrame:
