@@ -126,35 +126,37 @@ def _plausible(text: str, span: Span) -> bool:
     return len(digits) >= _LEAST_DIGITS[kind] and (kind != "email" or "@" in part.strip("@")) and (kind != "card" or _luhn(digits))
 
 
-def find(docs: DataFrame, tagger: Tagger | None, keep: list[str] | None = None) -> DataFrame:
-    """Add pattern_spans, those of the exact patterns, and all_spans, with those of the tagger too."""
-    shared = docs.sparkSession.sparkContext.broadcast(tagger)
+def finder(tagger: Tagger | None):
+    """A transform from texts to the spans of the exact patterns, and to those with the tagger's too."""
 
-    def make():
-        def transform(texts: pa.Array) -> list[pa.Array]:
-            plain = texts.to_pylist()
-            exact = [find_patterns(t) for t in plain]
-            every, waiting = [list(spans) for spans in exact], []
+    def transform(texts: pa.Array) -> list[pa.Array]:
+        plain = texts.to_pylist()
+        exact = [find_patterns(t) for t in plain]
+        every, waiting = [list(spans) for spans in exact], []
 
-            def decide() -> None:
-                tags = shared.value.tag(np.concatenate([read_windows(plain[i], n) for i, n in waiting]))[:, MARGIN:-MARGIN]
-                for (i, numbers), own in zip(waiting, np.split(tags, np.cumsum([len(n) for _, n in waiting])[:-1]), strict=True):
-                    every[i] = in_order(exact[i] + [s for s in _runs(numbers, own) if _plausible(plain[i], s) and apart(s, exact[i])], KINDS)
-                waiting.clear()
+        def decide() -> None:
+            tags = tagger.tag(np.concatenate([read_windows(plain[i], n) for i, n in waiting]))[:, MARGIN:-MARGIN]
+            for (i, numbers), own in zip(waiting, np.split(tags, np.cumsum([len(n) for _, n in waiting])[:-1]), strict=True):
+                every[i] = in_order(exact[i] + [s for s in _runs(numbers, own) if _plausible(plain[i], s) and apart(s, exact[i])], KINDS)
+            waiting.clear()
 
-            if shared.value:
-                for i, text in enumerate(plain):
-                    if numbers := cores(text):
-                        waiting.append((i, numbers))
-                        if sum(len(n) for _, n in waiting) > 2000:
-                            decide()
-                if waiting:
-                    decide()
-            return [to_arrow(exact), to_arrow(every)]
+        if tagger:
+            for i, text in enumerate(plain):
+                if numbers := cores(text):
+                    waiting.append((i, numbers))
+                    if sum(len(n) for _, n in waiting) > 2000:
+                        decide()
+            if waiting:
+                decide()
+        return [to_arrow(exact), to_arrow(every)]
 
-        return transform
+    return transform
 
-    return documents.annotate(docs, make, f"pattern_spans {SPAN_LIST}, all_spans {SPAN_LIST}", keep)
+
+def find(docs: DataFrame, tagger: Tagger | None, keep: list[str] | None = None) -> DataFrame:
+    """Add pattern_spans, those of the exact patterns, and all_spans, with those of the tagger too."""
+    shared = docs.sparkSession.sparkContext.broadcast(tagger)
+    return documents.annotate(docs, lambda: finder(shared.value), f"pattern_spans {SPAN_LIST}, all_spans {SPAN_LIST}", keep)
 
 
 def redact(text: str, found: list) -> str:
@@ -167,6 +169,17 @@ def redact(text: str, found: list) -> str:
     return "".join([*out, text[end:]])
 
 
+def redact_documents(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
+    """The documents with the name of its kind in place of each span of personal data."""
+    shared = docs.sparkSession.sparkContext.broadcast(tagger)
+
+    def make():
+        find_spans = finder(shared.value)
+        return lambda texts: [pa.array([redact(t, s) for t, s in zip(texts.to_pylist(), find_spans(texts)[1].to_pylist(), strict=True)], pa.string())]
+
+    return documents.annotate(docs, make, "text string").select(docs.columns)
+
+
 def find_personal_data_job(spark, tables_dir: str) -> DataFrame:
     """Find personal data in every document."""
     docs = documents.read_documents(spark, tables_dir)
