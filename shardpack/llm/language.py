@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections import Counter
 from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,13 @@ LONGEST_GRAM = 5
 #: Training reads about this many labelled texts, none of more characters than stated.
 TRAINING_TEXTS, TRAINING_CHARS = 1500, 20_000
 #: Words remembered by a task before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 
 
 def letters(token: str) -> str:
     """The letters of a token, in lower case."""
-    return token.lower() if token.isalpha() else "".join(filter(str.isalpha, token)).lower()
+    inner = token.strip(punctuation)
+    return (inner if inner.isalpha() else "".join(filter(str.isalpha, inner))).lower()
 
 
 def grams(word: str, size: int) -> list[str]:
@@ -39,7 +41,7 @@ def grams(word: str, size: int) -> list[str]:
 
 
 class LanguageModel:
-    """Log frequencies in each language: of words at size 0, of character n-grams at size n."""
+    """Log frequencies in each language: `rows` has words at 0 and character n-grams of length n at n."""
 
     def __init__(self, texts: list[tuple[str, str]]):
         self.languages = sorted({lang for lang, _ in texts})
@@ -47,55 +49,67 @@ class LanguageModel:
         for lang, text in texts:
             words[lang].update(filter(None, map(letters, text.split())))
         parts = lambda found, size: Counter(chain.from_iterable(grams(word, size) for word in found))
-        self.tables = [self._logs([words[x] if size == 0 else parts(words[x], size) for x in self.languages]) for size in range(LONGEST_GRAM + 1)]
-
-    @staticmethod
-    def _logs(counts: list[Counter]) -> tuple[dict[str, int], np.ndarray]:
-        rows = {item: i for i, item in enumerate(dict.fromkeys(chain.from_iterable(counts)))}
-        values = np.full((len(rows), len(counts)), 0.5)
-        for column, found in enumerate(counts):
-            values[np.fromiter(map(rows.__getitem__, found), np.int64, len(found)), column] += np.fromiter(found.values(), np.int64, len(found))
-        return rows, np.log(values / values.sum(0)).astype(np.float32)
-
-    def score_word(self, word: str) -> np.ndarray:
-        """Log frequency of a word in each language, or the mean over its longest known n-grams."""
-        rows, logs = self.tables[0]
-        if word in rows:
-            return logs[rows[word]]
+        counts = [[words[x] if size == 0 else parts(words[x], size) for x in self.languages] for size in range(LONGEST_GRAM + 1)]
+        self.rows, logs, start = [], [], 0
+        for table in counts:
+            items = list(dict.fromkeys(chain.from_iterable(table)))
+            self.rows.append({item: start + i for i, item in enumerate(items)})
+            values = np.array([[found.get(item, 0) + 0.5 for found in table] for item in items]).reshape(len(items), len(table))
+            logs.append(np.log(values / values.sum(0)).astype(np.float32))
+            start += len(items)
+        self.logs = np.concatenate(logs)
+
+    def find(self, word: str) -> list[int]:
+        """Rows of `logs` whose mean scores the word: its own, or those of its longest known n-grams."""
+        own = self.rows[0].get(word)
+        if own is not None:
+            return [own]
         for size in range(LONGEST_GRAM, 0, -1):
-            rows, logs = self.tables[size]
-            found = [rows[gram] for gram in grams(word, size) if gram in rows and gram != " "]
-            if found:
-                return logs[found].mean(0)
-        return np.zeros(len(self.languages), np.float32)
+            known = self.rows[size]
+            if found := [known[gram] for gram in grams(word, size) if gram in known]:
+                return found
+        return []
 
 
-class _Rows(dict):
-    """Row of the score matrix for each token; row 0 is for tokens without letters."""
+class _Scores(dict):
+    """Row of `matrix` for each token; row 0 is for tokens without letters, the last column counts the others."""
 
     def __init__(self, model: LanguageModel):
         super().__init__()
-        self.model, self.scores = model, [np.zeros(len(model.languages) + 1, np.float32)]
+        self.model, self.matrix = model, np.zeros((1, len(model.languages) + 1), np.float32)
+        self.found, self.sizes = [], []
 
     def __missing__(self, token: str) -> int:
         word = letters(token)
-        self[token] = row = len(self.scores) if word else 0
+        self[token] = row = len(self.matrix) + len(self.sizes) if word else 0
         if word:
-            self.scores.append(np.append(self.model.score_word(word), np.float32(1)))
+            rows = self.model.find(word)
+            self.found += rows
+            self.sizes.append(len(rows))
         return row
 
+    def complete(self) -> np.ndarray:
+        """The matrix with the tokens that have been looked up since the last call."""
+        if self.sizes:
+            sizes = np.array(self.sizes)
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            sums = [np.bincount(owner, column, len(sizes)) / np.maximum(sizes, 1) for column in self.model.logs[self.found].T]
+            self.matrix = np.vstack([self.matrix, np.column_stack([*sums, np.ones(len(sizes))]).astype(np.float32)])
+            self.found, self.sizes = [], []
+        return self.matrix
+
 
 def predictor(model: LanguageModel):
     """A transform from texts to their languages and scores."""
-    rows = _Rows(model)
+    rows = _Scores(model)
 
     def predict(texts: pa.Array) -> list[pa.Array]:
         nonlocal rows
         if len(rows) > REMEMBERED:
-            rows = _Rows(model)
+            rows = _Scores(model)
         names, scores = [], []
         found = [np.fromiter(map(rows.__getitem__, tokens), np.int64, len(tokens)) for tokens in map(str.split, texts.to_pylist())]
-        matrix = np.array(rows.scores)
+        matrix = rows.complete()
         for row in found:
             *sums, n = matrix[row].sum(0, dtype=np.float64) if len(row) else (0.0,) * matrix.shape[1]
             if not n or not sums:
