@@ -45,10 +45,13 @@ def shingle(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         more = sizes[short] > i
         whole[more] = words.mix(whole[more] * np.uint64(31) + found[bounds[short[more]] + i])
     hashes, owner = np.concatenate([hashes, whole]), np.concatenate([owner, short])
-    order = np.lexsort((hashes, owner))
-    hashes, owner = hashes[order], owner[order]
-    new = np.ones(len(hashes), bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+    if len(short):
+        order = np.argsort(owner, kind="stable")
+        hashes, owner = hashes[order], owner[order]
+    keys = words.mix(hashes ^ words.mix(owner.astype(np.uint64)))
+    order = np.argsort(keys)
+    new = np.ones(len(keys), bool)
+    new[order[1:][keys[order[1:]] == keys[order[:-1]]]] = False
     return hashes[new], np.searchsorted(owner[new], np.arange(len(texts) + 1))
 
 
@@ -65,7 +68,7 @@ def sketch(texts: pa.Array) -> list[pa.Array]:
         for band in range(2 * BANDS):
             joined = np.full(len(filled), band, np.uint64)
             for factor in _FACTORS[band * MINHASHES : (band + 1) * MINHASHES]:
-                joined = words.mix(joined * np.uint64(31) + np.minimum.reduceat(words.mix(hashes * factor), first))
+                joined = words.mix(joined * np.uint64(31) + np.minimum.reduceat(hashes * factor, first))
             bands[filled, band] = joined
     offsets = np.concatenate([[0], np.cumsum(np.where(sizes > 0, 2 * BANDS, 0))]).astype(np.int32)
     return [pa.array(sizes, pa.int64()), pa.array(low), pa.array(high), pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands[filled].view(np.int64).ravel()))]

@@ -43,14 +43,16 @@ _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _NEW_LINE = np.arange(256) == 0x0A
 
 
-def _repeats(values: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each value: whether an equal one of the same owner exists, and whether one comes earlier."""
+def _repeats(values: np.ndarray, owners: np.ndarray, spare_first: bool = False) -> np.ndarray:
+    """For each value, whether another one of the same owner is equal; or, to spare the first, an earlier one."""
     keys = words.mix(values ^ words.mix(owners.astype(np.uint64)))
-    order = np.argsort(keys, kind="stable")
-    same = keys[order][1:] == keys[order][:-1]
-    twice, later = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
-    twice[order[1:][same]] = twice[order[:-1][same]] = later[order[1:][same]] = True
-    return twice, later
+    order = np.argsort(keys, kind="stable" if spare_first else None)
+    same = keys[order[1:]] == keys[order[:-1]]
+    found = np.zeros(len(keys), bool)
+    found[order[1:][same]] = True
+    if not spare_first:
+        found[order[:-1][same]] = True
+    return found
 
 
 def count_texts(texts: pa.Array) -> list[pa.Array]:
@@ -63,7 +65,7 @@ def count_texts(texts: pa.Array) -> list[pa.Array]:
 
     windows = np.flatnonzero(words.windows_inside(bounds, WINDOW))
     owner = np.searchsorted(bounds, windows, "right")
-    found = windows[_repeats(words.hash_windows(hashes, WINDOW)[windows], owner)[0]]
+    found = windows[_repeats(words.hash_windows(hashes, WINDOW)[windows], owner)]
     repeated = np.zeros(len(hashes), bool)
     for i in range(WINDOW):
         repeated[found + i] = True
@@ -72,7 +74,7 @@ def count_texts(texts: pa.Array) -> list[pa.Array]:
     filled = np.searchsorted(starts, line_ends) > np.searchsorted(starts, line_starts)
     line_starts, line_ends = line_starts[filled], line_ends[filled]
     line_bounds = np.searchsorted(line_starts, offsets)
-    again = _repeats(words.hash_spans(data, line_starts, line_ends), np.searchsorted(line_bounds, np.arange(len(line_starts)), "right"))[1]
+    again = _repeats(words.hash_spans(data, line_starts, line_ends), np.searchsorted(line_bounds, np.arange(len(line_starts)), "right"), spare_first=True)
 
     counts = (
         n_words,
