@@ -11,6 +11,7 @@ white space is dropped, and no token spans two words.  A null or empty text has
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import unicodedata
@@ -30,7 +31,7 @@ VOCABULARY = "word_bpe_49k.json"
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
 _WHITE_SPACE = regex.compile(r"\p{White_Space}+")
 #: White-space separated pieces remembered by a task before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
 
 def byte_characters() -> dict[int, str]:
@@ -89,7 +90,7 @@ class WordTokenizer:
     def _last(self, word: str, depth: int, last: list[str], end: str = "") -> str:
         """The last token of the word's first `depth` characters, given those of all shorter prefixes."""
         ids, known = self.ids, self._stable
-        for start in range(max(0, depth - self.longest), depth):
+        for start in range(depth - 1, max(0, depth - self.longest) - 1, -1):
             token = word[start:depth] + end
             if token in ids:
                 stable = known.get((last[start], token))
@@ -121,6 +122,9 @@ class WordTokenizer:
 
     def _split(self, piece: str) -> list[str | int]:
         """Words in byte characters, and ids of special tokens, of a piece without white space."""
+        if piece.isascii() and piece.isprintable() and "<" not in piece:  # such characters stand for themselves
+            plain = piece.lower()
+            return [plain] if plain.isalpha() else self._words.findall(plain)
         out: list[str | int] = []
         for part in self._specials.split(piece) if self._specials else [piece]:
             if part in self.special:
@@ -147,6 +151,12 @@ class WordTokenizer:
         return " ".join(map(self.strings.__getitem__, ids))
 
 
+@functools.lru_cache(maxsize=1)
+def _tokenizer(vocabulary: str) -> WordTokenizer:
+    """The tokenizer of a worker process, which keeps the words it knows from one task to the next."""
+    return WordTokenizer(vocabulary)
+
+
 def load_vocabulary(folder: str | None = None) -> str:
     """Content of the vocabulary file in `folder`, by default the one that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY), encoding="utf-8") as file:
@@ -158,7 +168,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, keep: list[str] | None =
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def make():
-        tokenizer = WordTokenizer(shared.value)
+        tokenizer = _tokenizer(shared.value)
 
         def transform(texts: pa.Array) -> list[pa.Array]:
             ids = tokenizer.encode(texts.to_pylist())
