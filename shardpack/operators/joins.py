@@ -4,7 +4,7 @@ Joining manifest lines to the file store by URI is a many-to-one join: the store
 per URI, but one URI may be listed millions of times.  A plain sort-merge join sends all of
 those listings to one task.  ``lookup_join`` first counts the keys of the many side (a partial
 aggregation, so the hot key is combined before the shuffle), keeps the keys above a row budget
-(at most ``max_hot_keys`` of them, so the broadcast is bounded), and splits each of those into
+(there cannot be more of them than rows / budget, so the table of hot keys stays small), and splits each of those into
 ``ceil(count / hot_rows)`` salted sub-keys.  The one side's row for a hot key is copied once per
 sub-key; every other key joins exactly as before.
 """
@@ -16,19 +16,14 @@ from pyspark.sql import functions as F
 
 #: Rows of one key a single join task should handle before the key is split.
 DEFAULT_HOT_ROWS = 1_000_000
-#: Upper bound on the number of split keys, which bounds the broadcast of the hot-key table.
-MAX_HOT_KEYS = 10_000
 
 
-def hot_keys(df: DataFrame, keys: list[str], hot_rows: int = DEFAULT_HOT_ROWS,
-             max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """Keys with more than ``hot_rows`` rows and the number of salts each needs (bounded)."""
+def hot_keys(df: DataFrame, keys: list[str], hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Keys with more than ``hot_rows`` rows and the number of salts each needs."""
     return (
         df.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_hot_n"))
         .filter(F.col("_hot_n") > hot_rows)
-        .orderBy(F.desc("_hot_n"))
-        .limit(max_hot_keys)
         .select(*keys, F.ceil(F.col("_hot_n") / F.lit(hot_rows)).cast("int").alias("_hot_salts"))
     )
 

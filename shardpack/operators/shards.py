@@ -114,5 +114,6 @@ def byte_balanced_shards(df: DataFrame, num_shards: int, size_col: str = "n_byte
     if total == 0:
         shard = F.pmod(F.col(order_col), F.lit(n)).cast("int")
     else:
-        shard = F.least(F.floor(F.col("_bb_before") * F.lit(n) / F.lit(total)), F.lit(n - 1)).cast("int")
+        position = F.expr(f"(CAST(_bb_before AS DECIMAL(20, 0)) * {n}BD) DIV {total}BD")  # the product can pass a long
+        shard = F.least(position, F.lit(n - 1)).cast("int")
     return summed.withColumn("shard", shard).drop("_bb_before")

@@ -118,9 +118,11 @@ def pack_from_table(lines: DataFrame, store: DataFrame, num_shards: int, root: s
 
 
 def pack_from_files(lines: DataFrame, num_shards: int, root: str, run_ts: datetime | str | None = None,
-                    base_dir: str | None = None, mount_dir: str | None = None) -> PackResult:
+                    base_dir: str | None = None, mount_dir: str | None = None, with_rows: bool = True) -> PackResult:
     """Pack numbered lines whose URIs name files on a file system.
 
+    The result has a row for each packed line only if ``with_rows`` asks for them.
+
     URI rows are routed and sorted by Spark; each writing task then reads its files in key
     order and hands the bytes straight to the SequenceFile writer, so no shuffle carries
     payload and each byte crosses from Python to the JVM once.
@@ -137,7 +139,7 @@ def pack_from_files(lines: DataFrame, num_shards: int, root: str, run_ts: dateti
     write_sequence_files(keyed.select("shard", "key", "ordinal", F.col("uri").alias("content")), run_path, n,
                          tie_cols=["ordinal"], value_of=file_reader(base_dir, mount_dir))
     publish_pointer(spark, root, run_path)
-    return PackResult(run_path, packed_rows(spark, run_path, keyed, n))
+    return PackResult(run_path, packed_rows(spark, run_path, keyed, n) if with_rows else None)
 
 
 def pack(spark: SparkSession, manifests: list[str], num_shards: int, root: str,
@@ -148,7 +150,7 @@ def pack(spark: SparkSession, manifests: list[str], num_shards: int, root: str,
     ``mount_dir`` when given.
     """
     lines = read_manifest_files(spark, manifests)
-    return pack_from_files(lines, num_shards, root, run_ts, base_dir, mount_dir).run_path
+    return pack_from_files(lines, num_shards, root, run_ts, base_dir, mount_dir, with_rows=False).run_path
 
 
 # ---------------------------------------------------------------------------------------------
@@ -174,12 +176,24 @@ def pack_manifests(manifest_lines: DataFrame, store: DataFrame, manifests, num_s
     return PackResult(result.run_path, rows)
 
 
+PACK_MANIFESTS_COLUMNS = [
+    "line_id", "ordinal", "uri", "shard", "key", "file_name", "pos_in_file", "n_bytes", "content_md5",
+]
+
+
 def pack_manifests_job(spark: SparkSession, tables_dir: str, manifests=None,
                        num_shards: int = 7, root: str | None = None,
-                       run_ts: datetime | str | None = None) -> DataFrame:
-    """Pack the listed files into N shards and return each line's record as read back."""
+                       run_ts: datetime | str | None = None, on_missing: str = "skip") -> DataFrame:
+    """Pack the listed files into N shards and return each packed line's record as read back.
+
+    Lines that name no file are written to a table of their own and skipped; with
+    ``on_missing="fail"`` they stop the job before anything is written.
+    """
     root = root or scratch_path(spark, "pack-root")
     ml, store = tables.manifest_lines(spark, tables_dir), tables.file_store(spark, tables_dir)
+    if on_missing != "fail":
+        result = pack_with_quarantine(ml, store, num_shards, root, run_ts, scratch_path(spark, "skipped-lines"), manifests)
+        return result.rows.filter("status = 'packed'").select(*PACK_MANIFESTS_COLUMNS)
     return pack_manifests(ml, store, manifests, num_shards, root, run_ts).rows
 
 
@@ -189,7 +203,7 @@ def pack_ready_manifests_job(spark: SparkSession, tables_dir: str, num_shards: i
     from shardpack.plans.stages import ready_manifests
 
     ml, store = tables.manifest_lines(spark, tables_dir), tables.file_store(spark, tables_dir)
-    return pack_manifests_job(spark, tables_dir, ready_manifests(ml, store), num_shards, root, run_ts)
+    return pack_manifests_job(spark, tables_dir, ready_manifests(ml, store), num_shards, root, run_ts, on_missing="fail")
 
 
 def classify_lines(manifest_lines: DataFrame, store: DataFrame, manifests=None,
@@ -275,6 +289,20 @@ UNION ALL
 SELECT line_id, manifest_path, uri, status, NULL, NULL, NULL, NULL, NULL, NULL FROM st WHERE status <> 'packed'
 """
 
+PACK_MANIFESTS_SQL = f"""
+WITH {LINE_URIS_SQL}, r AS (
+  SELECT k.*, coalesce(s.content, ''::BLOB) AS content,
+         row_number() OVER (ORDER BY k.manifest_path, k.line_no) - 1 AS ordinal
+  FROM kept k JOIN file_store s ON s.uri = k.uri AND NOT s.is_dir
+), keyed AS (
+  SELECT *, CAST(ordinal % 7 AS INTEGER) AS shard, uri || '_r_' || (ordinal % 7) AS key FROM r
+)
+SELECT line_id, ordinal, uri, shard, key, printf('n%d-r-%05d', shard, shard) AS file_name,
+       row_number() OVER (PARTITION BY shard ORDER BY key, ordinal) - 1 AS pos_in_file,
+       octet_length(content) AS n_bytes, md5(content) AS content_md5
+FROM keyed
+"""
+
 PACK_READY_MANIFESTS_SQL = f"""
 WITH {LINE_URIS_SQL}, ready AS (
   SELECT k.manifest_path FROM kept k LEFT JOIN file_store s ON s.uri = k.uri

@@ -249,7 +249,7 @@ def unpack_run(spark: SparkSession, run_path: str, target_dir: str) -> DataFrame
     recs = read_sequence_files(spark, run_path).withColumn("uri", uri_of_key(F.col("key")))
     one = recs.select("uri", "content").dropDuplicates(["uri"])
     rel = F.when(has_scheme(F.col("uri")), uri_path(F.col("uri"))).otherwise(F.col("uri"))
-    targets = one.select("uri", "content", F.regexp_replace(rel, "^/+", "").alias("rel"))
+    targets = one.select("uri", "content", F.regexp_replace(F.regexp_replace(rel, "/+", "/"), "^/", "").alias("rel"))
     clash = targets.groupBy("rel").count().filter("count > 1").limit(5).collect()
     if clash:
         raise ValueError(f"different URIs would unpack to the same file: {[r['rel'] for r in clash]}")

@@ -21,6 +21,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -44,6 +45,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="shardpack-checkpoints-"))
     return sc.getCheckpointDir()
@@ -62,8 +65,8 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers (once per application).
 
     Pandas UDFs and Arrow functions defined in the package are pickled by reference, so the
-    workers import it.  The package is zipped into the checkpoint directory (shared on a
-    cluster) and registered with ``addPyFile``; an installed package makes this a no-op.
+    workers import it.  The package is zipped on the driver and handed to the executors with
+    ``addPyFile``.
     """
     import os
     import zipfile
@@ -71,16 +74,12 @@ def ship_package(spark: SparkSession) -> None:
     if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    local_base = checkpoint_dir(spark)
-    if local_base.startswith("file:"):
-        local_base = local_base[len("file:"):]
-    if os.path.isdir(local_base):
-        target = os.path.join(local_base, f"shardpack-{uuid.uuid4().hex[:8]}.zip")
-        with zipfile.ZipFile(target, "w") as zf:
-            for root, _dirs, names in os.walk(pkg_dir):
-                for name in names:
-                    if name.endswith(".py"):
-                        full = os.path.join(root, name)
-                        zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-        spark.sparkContext.addPyFile(target)
+    target = os.path.join(tempfile.mkdtemp(prefix="shardpack-"), "shardpack.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for root, _dirs, names in os.walk(pkg_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(target)
     spark.conf.set(_SHIPPED_FLAG, "true")

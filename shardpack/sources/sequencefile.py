@@ -153,7 +153,10 @@ def _read_files(spark: SparkSession, files: list[tuple[str, str, str]]):
     and positions count records from the start of the file.
     """
     sc = spark.sparkContext
-    conf = {"mapreduce.input.fileinputformat.split.minsize": str(2**62)}
+    conf = {
+        "mapreduce.input.fileinputformat.split.minsize": str(2**62),
+        "mapreduce.input.fileinputformat.list-status.num-threads": "1",  # lists the files in the given order
+    }
     labels = [(label, name) for label, name, _ in files]
     rdd = sc.newAPIHadoopFile(
         ",".join(_escape_input_path(p) for _, _, p in files), SEQ_INPUT, TEXT, BYTES_WRITABLE, conf=conf
