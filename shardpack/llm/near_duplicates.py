@@ -5,10 +5,13 @@ each hash built from a few minhashes; every pair of one hash from either collect
 table.  So `BANDS` squared tables need only twice `BANDS` hashes.  A pair at the threshold shares a
 key with probability above 0.9998.  All candidates are confirmed on their full shingle sets.
 
-Documents with equal sets are one node from the start.  In each bucket every node is first compared
-with the bucket's smallest; what that links becomes one component.  Then nodes of a bucket that are
-still in different components are compared with each other, so a large group of copies costs one
-comparison for each member, and no link is skipped.
+Documents with equal sets are one node from the start.  Shingles that no other candidate has bound
+the similarity that a node can reach; buckets drop the nodes that cannot reach the threshold with any
+of the others.  In each bucket every node is then compared with one of them, the hub, which has the
+fewest shingles of its own; what that links becomes one component.  This is repeated with another hub
+for the nodes that are still apart.  At last, nodes of a bucket that are in different components are
+compared with each other, so a large group of copies costs a few comparisons for each member, and no
+link is skipped.
 
 A document of fewer than five words has its whole word sequence as its only shingle.  One without
 words is linked with nothing.  Rows with equal ids count as one document; rows without an id stay
@@ -19,7 +22,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardpack.llm import documents, words
@@ -29,6 +32,8 @@ SHINGLE = 5
 SIMILARITY_PERCENT = 75
 #: Hashes in each of the two collections, and minhashes joined into one hash.
 BANDS, MINHASHES = 12, 2
+#: Hubs that a bucket's nodes are compared with before those still apart are compared with each other.
+HUBS = 2
 _FACTORS = words.mix(np.arange(1, 2 * BANDS * MINHASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _SKETCH = "n_shingles long, low long, high long, bands array<long>"
 
@@ -82,7 +87,7 @@ def table_keys(nodes: DataFrame) -> DataFrame:
     first, second = F.filter("found", lambda x: x["band"] < BANDS), F.filter("found", lambda x: x["band"] >= BANDS)
     keys = F.flatten(F.transform(first, lambda a: F.transform(second, lambda b: F.xxhash64(a["hash"], b["hash"]))))
     keys = found.select(F.explode(keys).alias("key"), "node", "n_shingles")
-    return keys.join(keys.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("members")).where("members > 1"), "key")
+    return keys.join(keys.groupBy("key").count().where("count > 1").select("key"), "key")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -119,24 +124,53 @@ def connect(links: DataFrame) -> DataFrame:
             return found
 
 
-def find_links(nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all similar nodes; `nodes` has node, n_shingles and bands."""
-    keys = table_keys(nodes).checkpoint()
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(keys.select("node").distinct(), "node").checkpoint()
-    near = F.expr(f"100 * least(n_a, n_b) >= {SIMILARITY_PERCENT} * greatest(n_a, n_b)")
+def count_own(texts: DataFrame) -> DataFrame:
+    """How many shingles of a node no other node has, as n_own; nodes without such shingles are left out."""
+
+    def run(batches):
+        for batch in batches:
+            for part in documents.slices(batch, 1):
+                hashes, bounds = shingle(part.column(1))
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(np.repeat(np.arange(len(part)), np.diff(bounds)))), pa.array(hashes.view(np.int64))], names=["node", "shingle"])
+
+    found = texts.select("node", "text").mapInArrow(run, "node long, shingle long")
+    return found.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1").groupBy("node").agg(F.count("*").alias("n_own"))
 
-    hubs = keys.where("node = hub").select("hub", F.col("n_shingles").alias("n_a")).distinct()
-    tried = keys.where("node <> hub").select("hub", "node", F.col("n_shingles").alias("n_b")).distinct().join(hubs, "hub").where(near)
-    tried = tried.select(F.col("hub").alias("a"), F.col("node").alias("b")).checkpoint()
-    first = _similar(tried, texts).checkpoint()
 
-    linked = first.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("group"))
-    placed = keys.join(linked, "node", "left").select("key", "node", "n_shingles", F.coalesce("group", "node").alias("group"))
-    mixed = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("key")
-    open_keys = placed.join(mixed, "key")
-    one, two = (open_keys.select("key", F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("group").alias(f"group_{x}")) for x in "ab")
-    rest = one.join(two, "key").where((F.col("a") < F.col("b")) & (F.col("group_a") != F.col("group_b")) & near).select("a", "b").distinct()
-    return first.union(_similar(rest.join(tried, ["a", "b"], "left_anti"), texts))
+def find_components(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Component of every node that is similar to another one; `nodes` has node, n_shingles and bands."""
+    keys = table_keys(nodes).checkpoint()
+    texts = docs.select(F.col("doc_id").alias("node"), "text").join(keys.select("node").distinct(), "node").checkpoint()
+    common = F.col("n_shingles") - F.coalesce("n_own", F.lit(0))
+    apart = keys.join(count_own(texts), "node", "left").select("key", "node", F.col("node").alias("component"), "n_shingles", common.alias("n_common")).checkpoint()
+    tried = links = keys.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+
+    def can_reach(n_common: str, one: str, two: str) -> Column:
+        """Whether sets of two sizes are similar enough if they have that many shingles in common."""
+        return F.expr(f"{100 + SIMILARITY_PERCENT} * {n_common} >= {SIMILARITY_PERCENT} * ({one} + {two})")
+
+    def compare(one: DataFrame, two: DataFrame, condition: Column = F.lit(True)) -> DataFrame:
+        """Try the pairs of nodes that share a key but no component, and return all components after that."""
+        nonlocal tried, links
+        one, two = (side.select("key", *(F.col(c).alias(f"{c}_{x}") for c in side.columns if c != "key")) for side, x in ((one, "a"), (two, "b")))
+        met = one.join(two, "key").where((F.col("component_a") != F.col("component_b")) & can_reach("least(n_common_a, n_common_b)", "n_shingles_a", "n_shingles_b") & condition)
+        pairs = met.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct().join(tried, ["a", "b"], "left_anti").checkpoint()
+        tried, links = tried.union(pairs), links.union(_similar(pairs, texts).checkpoint())
+        return connect(links)
+
+    for turn in range(HUBS):
+        smallest = apart.groupBy("key").agg(F.min("n_shingles").alias("smallest"))
+        apart = apart.join(smallest, "key").where(can_reach("n_common", "n_shingles", "smallest")).drop("smallest")
+        order = F.struct(F.col("n_shingles") - F.col("n_common"), F.xxhash64("node", F.lit(turn)))
+        hubs = apart.groupBy("key").agg(F.min_by(F.struct("node", "component", "n_shingles", "n_common"), order).alias("hub")).select("key", "hub.*")
+        placed = apart.withColumnRenamed("component", "old").join(compare(hubs, apart), "node", "left").withColumn("component", F.coalesce("component", "node"))
+        mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
+        apart = placed.join(mixed, "key").select(apart.columns).checkpoint()
+    bands = nodes.select("node", F.slice("bands", 1, BANDS).alias("low"), F.slice("bands", 1 + BANDS, BANDS).alias("high"))
+    first, second = (F.get(F.array_intersect(f"{side}_a", f"{side}_b"), 0) for side in ("low", "high"))
+    meet_first = (F.col("node_a") < F.col("node_b")) & (F.xxhash64(first, second) == F.col("key"))  # of all keys that two nodes share
+    banded = apart.join(bands, "node").checkpoint()
+    return compare(banded, banded, meet_first)
 
 
 def group(docs: DataFrame) -> DataFrame:
@@ -145,7 +179,7 @@ def group(docs: DataFrame) -> DataFrame:
     sketched = documents.annotate(docs, lambda: sketch, _SKETCH, keep=["doc_id"]).checkpoint()
     same = ["low", "high", "n_shingles"]
     sets = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")).checkpoint()
-    components = connect(find_links(sets.select("node", "n_shingles", "bands"), docs))
+    components = find_components(sets.select("node", "n_shingles", "bands"), docs)
     placed = sets.join(components, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
     found = sketched.select("doc_id", *same).join(placed, same, "left")
     found = found.withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")))
