@@ -41,6 +41,11 @@ def run_stamp(ts: datetime | str | None = None) -> str:
     return to_utc(ts).strftime(RUN_STAMP_FORMAT)
 
 
+def run_time(run_path: str) -> datetime:
+    """The time in the name of a run directory."""
+    return datetime.strptime(run_path.rsplit(RUN_PREFIX, 1)[-1], RUN_STAMP_FORMAT)
+
+
 def with_trailing_slash(root: str) -> str:
     return root if root.endswith("/") else root + "/"
 

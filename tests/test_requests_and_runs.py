@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from shardpack.plans.pack import pack_with_quarantine, read_pointer
+from shardpack.plans.pack import pack_with_quarantine, publish_pointer, read_pointer
 from shardpack.plans.request_runs import incremental_pack, mount_under, resume_stopped_pack, run_pack_requests
 from shardpack.plans.run_ops import compare_runs, merge_runs, repack_run, verify_pack_roundtrip
 from shardpack.sources.sequencefile import read_sequence_files
@@ -60,15 +61,28 @@ def test_stopped_request_is_packed_again_once(spark, tmp_path):
     listing = _listing(spark, [(ROOT, True), (run_path, True), (run_path + "/_temporary", True)])
     ml, store = lines_df(spark, GOOD), store_df(spark)
     mount = mount_under(str(tmp_path))
-    (tmp_path / "hdfs_nn_packs_x" / "IToSeq03112026120000" / "_temporary").mkdir(parents=True)
+    physical = mount(ROOT) + "/IToSeq03112026120000"
+    (Path(physical) / "_temporary").mkdir(parents=True)
     first = resume_stopped_pack(spark, reqs, ml, store, listing, mount, str(tmp_path / "_s1")).collect()
     second = resume_stopped_pack(spark, reqs, ml, store, listing, mount, str(tmp_path / "_s2")).collect()
     assert [(r.status, r.records) for r in first] == [("committed", 3)] == [(r.status, r.records) for r in second]
-    physical = str(tmp_path / "hdfs_nn_packs_x" / "IToSeq03112026120000")
     assert read_sequence_files(spark, physical).count() == 3
     assert read_pointer(spark, mount(ROOT)) == run_path
 
 
+def test_restart_of_two_requests_for_one_run(spark, tmp_path):
+    t = T0 + dt.timedelta(days=2)
+    reqs = _requests(spark, [(i, t, "u", ["m/good", "5", "2", ROOT]) for i in (1, 2)])
+    run_path = ROOT + "/IToSeq03112026120000"
+    listing = _listing(spark, [(ROOT, True), (run_path, True)])
+    ml, store, mount = lines_df(spark, GOOD), store_df(spark), mount_under(str(tmp_path))
+    first = resume_stopped_pack(spark, reqs, ml, store, listing, mount, str(tmp_path / "_s1")).collect()
+    assert sorted((r.request_id, r.status, r.records) for r in first) == [(1, "committed", 3), (2, "committed", 3)]
+    publish_pointer(spark, mount(ROOT), ROOT + "/IToSeq01112026120000")  # as if stopped before the pointer moved
+    resume_stopped_pack(spark, reqs, ml, store, listing, mount, str(tmp_path / "_s2")).collect()
+    assert read_pointer(spark, mount(ROOT)) == run_path
+
+
 def test_incremental_windows_pack_each_line_once(spark, tmp_path):
     ml, store = lines_df(spark, GOOD + BAD), store_df(spark)
     root, state = str(tmp_path / "inc"), str(tmp_path / "mark")
