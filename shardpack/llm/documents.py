@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -11,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shardpack.llm import words
+
 #: Bytes of text handed to a transform at once; one longer text forms a slice of its own.
 SLICE_BYTES = 2 << 20
 
@@ -65,3 +69,39 @@ def labelled_sample(rows: DataFrame, key: str, at_most: int) -> DataFrame:
     """About `at_most` rows spread evenly by a hash of their key, and never over twice as many."""
     share = min(1.0, at_most / max(1, rows.count()))
     return rows.where(F.pmod(F.xxhash64(F.lit(7), F.col(key)), F.lit(1_000_000)) < int(share * 1_000_000 + 1)).limit(2 * at_most)
+
+
+def sample_places(docs: DataFrame, kinds_at: Callable[[str], list[int]], show: Callable[[str, list[int]], list[bytes]], at_most: dict[int, int]) -> tuple[list[tuple[int, bytes]], dict[int, int]]:
+    """About `at_most[kind]` places of each kind, spread evenly over all texts, and how many there are of each kind.
+
+    `kinds_at` returns the kind of every place in a text, and `show` what to keep of the chosen ones.
+    A kind is never missing because others are more frequent.
+    """
+
+    def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, str]]:
+        for batch in batches:
+            for part in slices(batch, 1):
+                yield from zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter[int] = Counter()
+        for _, text in texts_of(batches):
+            found.update(kinds_at(text))
+        yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int32()), pa.array(found.values(), pa.int64())], names=["kind", "n"])
+
+    source = docs.where(F.col("text").isNotNull()).select("doc_id", "text")
+    counts = {r["kind"]: r["n"] for r in source.mapInArrow(count, "kind int, n long").groupBy("kind").agg(F.sum("n").alias("n")).collect()}
+    shares = np.array([min(1.0, at_most[kind] / counts.get(kind, 1)) for kind in range(len(at_most))])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_id, text in texts_of(batches):
+            if kinds := kinds_at(text):
+                seed = np.uint64(zlib.crc32(text.encode("utf-8", "replace"), zlib.crc32(str(doc_id).encode())) << 32)
+                places = words.mix(words.mix(np.arange(len(kinds), dtype=np.uint64) + seed))
+                if len(chosen := np.flatnonzero(places / 2.0**64 <= shares[kinds])):
+                    shown = show(text, chosen.tolist())
+                    yield pa.RecordBatch.from_arrays([pa.array(places[chosen].view(np.int64)), pa.array([kinds[i] for i in chosen], pa.int32()), pa.array(shown, pa.binary())], names=["place", "kind", "shown"])
+
+    # A row delivered many times counts once, so that it cannot fill the sample.
+    rows = source.mapInArrow(choose, "place long, kind int, shown binary").distinct().collect()
+    return [(r["kind"], bytes(r["shown"])) for r in sorted(rows, key=lambda r: r["place"])], counts

@@ -2,8 +2,9 @@
 
 Exact patterns find the usual forms.  Every other long run of key characters is a candidate, and a
 character-level convolutional network judges it together with the text around it.  The network is
-trained on the patterns' findings in a bounded sample of texts; part of the sample is held back to
-calibrate its scores and to set the threshold at which it still finds most of the known secrets.
+trained on a bounded sample of the patterns' findings in all texts and one of the other runs; part of
+both is held back to calibrate its scores and to set the threshold at which it still finds most of the
+known secrets.  Only where the patterns find no long run at all is there nothing to learn from.
 
 A null or empty text has no spans.
 """
@@ -22,8 +23,8 @@ from shardpack.llm.convolution import ByteNetwork
 from shardpack.llm.spans import SPAN_LIST, Span, apart, count_kind, in_order, joined, to_arrow
 
 KINDS = ("assign", "access", "hex", "candidate")
-#: Training reads about this many texts, none of more characters than stated.
-TRAINING_TEXTS, TRAINING_CHARS = 8000, 6000
+#: Training reads about this many other runs and known secrets, and of each run at most so many characters.
+TRAINING_RUNS, TRAINING_CHARS = {0: 2000, 1: 1000}, 6000
 #: Share of known secrets that the threshold must find, and the least probability that counts.
 RECALL, LEAST_CHANCE = 0.9, 0.5
 CONTEXT = 24
@@ -64,14 +65,20 @@ def _score(network: ByteNetwork, found: list[bytes]) -> np.ndarray:
 class SecretModel:
     """A network with calibrated probabilities and the threshold from which a candidate is a secret."""
 
-    def __init__(self, examples: list[bytes], labels: np.ndarray):
-        held = np.arange(len(examples)) % 4 == 0
+    def __init__(self, examples: list[bytes], labels: np.ndarray, counts: dict[int, int]):
+        """Learn from examples with label 1 for secrets; `counts` has how many of each label all texts hold."""
+        rank = np.where(labels == 1, np.cumsum(labels == 1), np.cumsum(labels == 0))
+        held = rank % 4 == 0
         self.network = ByteNetwork().fit([x for x, h in zip(examples, held, strict=True) if not h], labels[~held])
         self.slope, self.offset = 1.0, 0.0
+        if len({*labels[held]}) < 2:  # too few to hold any back
+            held[:] = True
         logits, answers = self._logits([x for x, h in zip(examples, held, strict=True) if h]), labels[held]
+        weights = np.where(answers == 1, counts[1] / answers.sum(), counts[0] / (1 - answers).sum())
+        weights /= weights.sum()
         for _ in range(200):  # logistic calibration by gradient descent
-            error = 1 / (1 + np.exp(-(self.slope * logits + self.offset))) - answers
-            self.slope, self.offset = self.slope - 0.05 * (error * logits).mean(), self.offset - 0.05 * error.mean()
+            error = weights * (1 / (1 + np.exp(-(self.slope * logits + self.offset))) - answers)
+            self.slope, self.offset = self.slope - 0.05 * (error * logits).sum(), self.offset - 0.05 * error.sum()
         known = self.chances_of(logits)[answers == 1]
         self.threshold = max(LEAST_CHANCE, float(np.quantile(known, 1 - RECALL))) if len(known) else 1.0
 
@@ -87,17 +94,26 @@ class SecretModel:
         return self.chances_of(self._logits(found)) >= self.threshold
 
 
+def _runs(text: str) -> list[Span]:
+    return [("candidate", *m.span()) for m in _CANDIDATE.finditer(text)]
+
+
+def _confirmed(text: str) -> list[int]:
+    """For each long run of key characters, 1 if a pattern confirms it as a secret."""
+    runs = _runs(text)
+    exact = find_patterns(text) if runs else []
+    return [int(not apart(span, exact)) for span in runs]
+
+
+def _show(text: str, chosen: list[int]) -> list[bytes]:
+    runs = _runs(text)
+    return [in_context(text, (kind, start, min(end, start + TRAINING_CHARS))) for kind, start, end in (runs[i] for i in chosen)]
+
+
 def fit(docs: DataFrame) -> SecretModel | None:
-    """Train on candidates in a bounded, evenly spread sample of texts; those that patterns confirm are secrets."""
-    sample = documents.labelled_sample(docs.select("doc_id", "text"), "doc_id", TRAINING_TEXTS).where((F.length("text") <= TRAINING_CHARS) & F.col("text").rlike("[A-Za-z0-9+/_.=-]{16}"))
-    examples, labels = [], []
-    for text in (r["text"] for r in sample.orderBy("doc_id").collect()):
-        exact = find_patterns(text)
-        runs = [("candidate", *m.span()) for m in _CANDIDATE.finditer(text)]
-        examples += [in_context(text, span) for span in runs]
-        labels += [not apart(span, exact) for span in runs]
-    answers = np.array(labels, np.int64)
-    return SecretModel(examples, answers) if 20 <= answers.sum() < len(answers) else None
+    """Train on bounded samples of the runs that patterns confirm as secrets, and of the others."""
+    found, counts = documents.sample_places(docs.where(F.col("text").rlike("[A-Za-z0-9+/_.=-]{16}")), _confirmed, _show, TRAINING_RUNS)
+    return SecretModel([shown for _, shown in found], np.array([label for label, _ in found]), counts) if len(counts) == 2 else None
 
 
 def find(docs: DataFrame, model: SecretModel | None, keep: list[str] | None = None) -> DataFrame:

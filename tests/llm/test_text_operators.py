@@ -93,3 +93,14 @@ def test_odd_rows_and_empty_tables(spark, odd_documents):
         assert personal_data.find(docs, None).count() == secrets.find(docs, None).count() == n
         assert language.identify(docs, language.LanguageModel([])).where("lang_pred = 'und' AND score = 0").count() == n
         assert tokens.encode_documents(docs, tokens.load_vocabulary()).count() == n
+
+
+def test_few_known_secrets_are_learned_from(spark):
+    draw = np.random.default_rng(3)
+    key = lambda: "".join(draw.choice(list("abcdefghjkmnpqrstuvwxyz23456789"), 24))
+    # Made-up keys: 12 that a pattern confirms, among many texts with long names only.
+    texts = [f"deploy with password: {key()} today" if i % 50 == 0 else f"see the page chapter_{i:04d}_of_the_book for more" for i in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = secrets.fit(docs)
+    assert model is not None
+    assert secrets.fit(docs.where("doc_id % 50 > 0")) is None
