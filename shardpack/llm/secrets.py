@@ -3,8 +3,8 @@
 Exact patterns find the usual forms.  Every other long run of key characters is a candidate, and a
 character-level convolutional network judges it together with the text around it.  The network is
 trained on a bounded sample of the patterns' findings in all texts and one of the other runs; part of
-both is held back to calibrate its scores and to set the threshold at which it still finds most of the
-known secrets.  Only where the patterns find no long run at all is there nothing to learn from.
+both is held back to calibrate its scores, to set the threshold at which it still finds nine tenths of
+the known secrets, and to tell how many of its findings are right there.  Only where the patterns find no long run at all is there nothing to learn from.
 
 A null or empty text has no spans.
 """
@@ -25,8 +25,8 @@ from shardpack.llm.spans import SPAN_LIST, Span, apart, count_kind, in_order, jo
 KINDS = ("assign", "access", "hex", "candidate")
 #: Training reads about this many other runs and known secrets, and of each run at most so many characters.
 TRAINING_RUNS, TRAINING_CHARS = {0: 2000, 1: 1000}, 6000
-#: Share of known secrets that the threshold must find, and the least probability that counts.
-RECALL, LEAST_CHANCE = 0.9, 0.5
+#: Share of known secrets that the threshold must find.
+RECALL = 0.9
 CONTEXT = 24
 
 _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -63,7 +63,10 @@ def _score(network: ByteNetwork, found: list[bytes]) -> np.ndarray:
 
 
 class SecretModel:
-    """A network with calibrated probabilities and the threshold from which a candidate is a secret."""
+    """A network with calibrated probabilities and the threshold from which a candidate is a secret.
+
+    `recall` and `precision` are those of the threshold on the examples held back, weighted as in all texts.
+    """
 
     def __init__(self, examples: list[bytes], labels: np.ndarray, counts: dict[int, int]):
         """Learn from examples with label 1 for secrets; `counts` has how many of each label all texts hold."""
@@ -79,8 +82,10 @@ class SecretModel:
         for _ in range(200):  # logistic calibration by gradient descent
             error = weights * (1 / (1 + np.exp(-(self.slope * logits + self.offset))) - answers)
             self.slope, self.offset = self.slope - 0.05 * (error * logits).sum(), self.offset - 0.05 * error.sum()
-        known = self.chances_of(logits)[answers == 1]
-        self.threshold = max(LEAST_CHANCE, float(np.quantile(known, 1 - RECALL))) if len(known) else 1.0
+        chances = self.chances_of(logits)
+        self.threshold = float(np.quantile(chances[answers == 1], 1 - RECALL, method="lower"))
+        found = chances >= self.threshold
+        self.recall, self.precision = float(found[answers == 1].mean()), float(weights[found & (answers == 1)].sum() / weights[found].sum())
 
     def _logits(self, found: list[bytes]) -> np.ndarray:
         scores = np.clip(_score(self.network, found), 1e-6, 1 - 1e-6)

@@ -104,3 +104,14 @@ def test_few_known_secrets_are_learned_from(spark):
     model = secrets.fit(docs)
     assert model is not None
     assert secrets.fit(docs.where("doc_id % 50 > 0")) is None
+
+
+def test_threshold_finds_the_promised_share_of_known_secrets():
+    draw = np.random.default_rng(4)
+    # Made-up runs: secrets look like the other runs, so their probabilities are low.
+    examples = ["".join(draw.choice(list("abcdef0123456789"), 20)).encode() for _ in range(800)]
+    labels = (np.arange(800) % 20 == 0).astype(np.int64)
+    model = secrets.SecretModel(examples, labels, {0: 760, 1: 40})
+    held = [x for x, label in zip(examples, labels, strict=True) if label][3::4]
+    assert model.judge(held).mean() >= secrets.RECALL
+    assert model.recall >= secrets.RECALL and 0 < model.precision < 0.5
