@@ -1,7 +1,7 @@
 """Find personal data in whole texts: email and IP addresses, card and phone numbers.
 
-Exact patterns find the usual forms.  A character-level tagger, trained on such spans in a bounded
-sample of the texts, adds spans that look alike but miss a pattern, for instance a phone number that
+Exact patterns find the usual forms.  A character-level tagger, trained on a bounded sample of
+such spans from all texts, adds spans that look alike but miss a pattern, for instance a phone number that
 runs into other digits; a card number must pass its checksum in any case.  It reads overlapping windows around every digit and at sign, without which none
 of these kinds can be written; each character takes its tag from the window that holds it nearest to
 the middle, and the tags of a text are then joined to spans across windows.
@@ -23,8 +23,8 @@ from shardpack.llm.spans import SPAN_LIST, Span, apart, count_kind, in_order, jo
 from shardpack.llm.tagger import CODES, Tagger
 
 KINDS = ("email", "ip", "card", "phone")
-#: Training reads about this many texts, none of more characters than stated, and at most so many windows.
-TRAINING_TEXTS, TRAINING_CHARS, TRAINING_WINDOWS = 6000, 6000, 800
+#: Training reads about this many windows without a span, and with one of each kind.
+TRAINING_WINDOWS = {0: 560} | dict.fromkeys(range(1, 1 + len(KINDS)), 80)
 #: Characters that a window decides on, and those it reads before and after them.
 CORE, MARGIN = 32, 16
 
@@ -89,22 +89,29 @@ def read_windows(text: str, numbers: list[int]) -> np.ndarray:
     return np.minimum(np.frombuffer("".join(windows).encode("utf-32-le", "surrogatepass"), np.uint32), CODES - 1).reshape(len(numbers), -1).astype(np.int64)
 
 
+def _kinds_at(text: str) -> list[int]:
+    """For each core, 0 or the number of the kind of span in it."""
+    held = {n: 1 + KINDS.index(kind) for kind, start, end in find_patterns(text) for n in range(start // CORE, (end - 1) // CORE + 1)}
+    return [held.get(n, 0) for n in cores(text)]
+
+
+def _show(text: str, chosen: list[int]) -> list[bytes]:
+    """The character codes of the windows around the chosen cores, each followed by their tags."""
+    every = cores(text)
+    numbers = [every[i] for i in chosen]
+    marks = np.zeros(len(text) + 2 * (CORE + MARGIN), np.int64)
+    for kind, start, end in find_patterns(text):
+        marks[MARGIN + start : MARGIN + end] = 1 + KINDS.index(kind)
+    return [np.concatenate([codes, marks[n * CORE : (n + 1) * CORE + 2 * MARGIN]]).astype(np.uint8).tobytes() for n, codes in zip(numbers, read_windows(text, numbers), strict=True)]
+
+
 def fit(docs: DataFrame) -> Tagger | None:
-    """Train a tagger on the pattern spans of a bounded, evenly spread sample of texts."""
-    sample = documents.labelled_sample(docs.select("doc_id", "text"), "doc_id", TRAINING_TEXTS).where((F.length("text") <= TRAINING_CHARS) & F.col("text").rlike("[0-9@]"))
-    codes, tags = [], []
-    for text in (r["text"] for r in sample.orderBy("doc_id").collect()):
-        marks = np.zeros(len(text) + CORE + 2 * MARGIN, np.int64)
-        for kind, start, end in find_patterns(text):
-            marks[MARGIN + start : MARGIN + end] = 1 + KINDS.index(kind)
-        numbers = cores(text)
-        codes.append(read_windows(text, numbers))
-        tags += [np.pad(marks, (0, CORE))[n * CORE : (n + 1) * CORE + 2 * MARGIN] for n in numbers]
-        if len(tags) >= TRAINING_WINDOWS:
-            break
-    if not tags or not np.any(tags):
+    """Train a tagger on bounded samples of the windows with each kind of pattern span, and of those without one."""
+    found, counts = documents.sample_places(docs.where(F.col("text").rlike("[0-9@]")), _kinds_at, _show, TRAINING_WINDOWS)
+    if not any(counts):
         return None
-    return Tagger(1 + len(KINDS)).fit(np.concatenate(codes), np.array(tags))
+    codes, tags = np.split(np.frombuffer(b"".join(shown for _, shown in found), np.uint8).reshape(len(found), -1).astype(np.int64), 2, axis=1)
+    return Tagger(1 + len(KINDS)).fit(codes, tags)
 
 
 def _runs(numbers: list[int], tags: np.ndarray) -> list[Span]:

@@ -115,3 +115,14 @@ def test_threshold_finds_the_promised_share_of_known_secrets():
     held = [x for x, label in zip(examples, labels, strict=True) if label][3::4]
     assert model.judge(held).mean() >= secrets.RECALL
     assert model.recall >= secrets.RECALL and 0 < model.precision < 0.5
+
+
+def test_personal_data_is_learned_wherever_it_stands(spark):
+    # Made-up texts: the first are full of numbers, only the last hold an address.
+    texts = ["12 345 678 " * 500] * 8 + [f"write to person{i}@mail.example soon" for i in range(8)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tagger = personal_data.fit(docs)
+    assert tagger is not None
+    text = "write to person77@mail.example soon"
+    tags = tagger.tag(personal_data.read_windows(text, personal_data.cores(text)))
+    assert (tags == 1 + personal_data.KINDS.index("email")).any()
