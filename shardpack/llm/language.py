@@ -23,8 +23,8 @@ from shardpack.llm import documents
 
 UNKNOWN = "und"
 LONGEST_GRAM = 5
-#: Training reads about this many labelled texts, none of more characters than stated.
-TRAINING_TEXTS, TRAINING_CHARS = 1500, 20_000
+#: Training reads about this many labelled texts, but no fewer of any language than the second number, and at most so many characters of each.
+TRAINING_TEXTS, LEAST_TEXTS, TRAINING_CHARS = 1500, 200, 20_000
 #: Words remembered by a task before it starts afresh.
 REMEMBERED = 600_000
 
@@ -126,10 +126,18 @@ def predictor(model: LanguageModel):
 
 
 def fit(labelled: DataFrame) -> LanguageModel:
-    """Learn from the columns text and lang of a bounded, evenly spread sample of the labelled rows."""
+    """Learn from the columns text and lang of a bounded sample of the labelled rows of each language, however rare."""
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sample = documents.labelled_sample(rows, "doc_id", TRAINING_TEXTS).where(F.length("text") <= TRAINING_CHARS)
-    return LanguageModel([(r["lang"], r["text"]) for r in sample.select("lang", "text").collect()])
+    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    if not counts:
+        return LanguageModel([])
+    most = max(LEAST_TEXTS, TRAINING_TEXTS // len(counts))
+    shares = rows.sparkSession.createDataFrame([(lang, int(min(1.0, most / n) * 1_000_000_000 + 1)) for lang, n in counts.items()], "lang string, __share long")
+    place = F.pmod(F.xxhash64(F.lit(7), "doc_id", "text"), F.lit(1_000_000_000))
+    # A row delivered many times counts once, so that it cannot fill the sample.
+    sample = rows.select("lang", "doc_id", "text").join(F.broadcast(shares), "lang").where(place < F.col("__share"))
+    sample = sample.select("lang", "doc_id", F.substring("text", 1, TRAINING_CHARS).alias("text")).distinct()
+    return LanguageModel([(r["lang"], r["text"]) for r in sample.orderBy("doc_id", "lang", "text").collect()])
 
 
 def identify(docs: DataFrame, model: LanguageModel, keep: list[str] | None = None) -> DataFrame:

@@ -126,3 +126,9 @@ def test_personal_data_is_learned_wherever_it_stands(spark):
     text = "write to person77@mail.example soon"
     tags = tagger.tag(personal_data.read_windows(text, personal_data.cores(text)))
     assert (tags == 1 + personal_data.KINDS.index("email")).any()
+
+
+def test_rare_languages_are_learned(spark):
+    texts = [("en", f"the thing that thinks {i}") for i in range(20_000)] + [("de", "der schnee schmilzt schnell")] + [("fr", "la neige fond vite " * 2000)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "doc_id long, lang string, text string")
+    assert language.fit(docs).languages == ["de", "en", "fr"]
