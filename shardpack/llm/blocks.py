@@ -85,7 +85,7 @@ def by_bucket(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
     """Each bucket that sorted hashes fall into, and which of them."""
     buckets = (hashes >> np.uint64(64 - bits)).astype(np.int64)
     first = np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1])) if len(buckets) else np.zeros(0, np.int64)
-    for start, end in zip(first, np.append(first[1:], len(buckets)), strict=True):
+    for start, end in zip(first, np.append(first[1:], len(buckets))[: len(first)], strict=True):
         yield int(buckets[start]), slice(int(start), int(end))
 
 

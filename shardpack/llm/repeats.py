@@ -12,6 +12,10 @@ common-prefix intervals, each a group of all occurrences of one string.  Within
 are ordered by what stands before them, which shows how far each extends to the left together with
 another one: the maximal repeats.
 
+An anchor with very many different surroundings, such as a short notice in most documents, would put
+too much text into one group.  For these anchors, blocks ask about the hash of each 200-byte string
+that holds one, and such hashes spread over all groups.
+
 Texts are compared as UTF-8 bytes and matches never cross documents.  A null or empty text has none.
 """
 
@@ -32,6 +36,8 @@ WINDOW = LENGTH - GRAM + 1
 LEFT, RIGHT = WINDOW - 1, LENGTH
 #: What is known of an anchor: it is unique; its surroundings occur elsewhere too; they do not, or they do and this block shows them to the others.
 UNIQUE, REPEATED, OPEN, SHOWN = 0, 1, 2, 3
+#: It has more different surroundings than one block (first number) or all blocks (second) may show, so its strings are looked up one by one.
+SPREAD, MOST_IN_BLOCK, MOST_SHOWN = 4, 64, 5000
 _PIECE = 1 << 17
 
 
@@ -81,6 +87,23 @@ class _Anchors:
         self.slot = np.empty(len(order), np.int64)
         self.slot[order] = np.cumsum(new) - 1
         self.several = np.bincount(self.slot, minlength=len(self.keys)) > 1
+        first = np.flatnonzero(np.append(True, self.keys[1:] != self.keys[:-1])[: len(self.keys)])
+        sizes = np.diff(np.append(first, len(self.keys)))
+        self.asked, self.many = np.arange(len(self.keys)) - np.repeat(first, sizes) < MOST_IN_BLOCK, np.repeat(sizes > MOST_IN_BLOCK, sizes)
+
+    def known(self, answers: list[dict]) -> np.ndarray:
+        """What is known of each combination; those not asked about belong to anchors that are spread."""
+        known = np.full(len(self.keys), SPREAD, np.uint8)
+        known[self.asked] = _in_order(answers, "known", np.uint8)
+        return known
+
+    def strings(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and hash of every string of LENGTH bytes that holds an anchor that is spread."""
+        chosen = (known == SPREAD)[self.slot]
+        size = len(self.data) + 1
+        depth = np.bincount(self.start[chosen], minlength=size) - np.bincount(self.end[chosen] - LENGTH + 1, minlength=size)
+        at = np.flatnonzero(np.cumsum(depth) > 0)
+        return at, words.hash_spans(self.data, at, at + LENGTH) if len(at) else np.zeros(0, np.uint64)
 
 
 def _ask(packed: DataFrame, bits: int) -> DataFrame:
@@ -88,13 +111,14 @@ def _ask(packed: DataFrame, bits: int) -> DataFrame:
         for batch in batches:
             for block, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 found = _Anchors(blocks.unpack(data))
-                rows = [(bucket, block, blocks.write_sorted(found.keys[own]), found.around[own].tobytes(), found.several[own].tobytes()) for bucket, own in blocks.by_bucket(found.keys, bits)]
+                keys, around, several, many = (x[found.asked] for x in (found.keys, found.around, found.several, found.many))
+                rows = [(bucket, block, blocks.write_sorted(keys[own]), around[own].tobytes(), several[own].tobytes(), many[own].tobytes()) for bucket, own in blocks.by_bucket(keys, bits)]
                 yield pa.RecordBatch.from_pylist([dict(zip(_ASKED.names, row, strict=True)) for row in rows], _ASKED)
 
-    return packed.select("block", "packed").mapInArrow(run, "bucket int, block long, keys binary, around binary, several binary")
+    return packed.select("block", "packed").mapInArrow(run, "bucket int, block long, keys binary, around binary, several binary, many binary")
 
 
-_ASKED = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()), ("around", pa.binary()), ("several", pa.binary())])
+_ASKED = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()), ("around", pa.binary()), ("several", pa.binary()), ("many", pa.binary())])
 _ANSWERED = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("known", pa.binary())])
 
 
@@ -103,21 +127,23 @@ def _answer(asked: pa.Table) -> pa.Table:
     rows = asked.to_pylist()
     parts = [blocks.read_sorted(r["keys"]) for r in rows]
     keys, around = np.concatenate(parts), np.concatenate([np.frombuffer(r["around"], np.uint64) for r in rows])
-    several = np.concatenate([np.frombuffer(r["several"], bool) for r in rows])
+    several, many = (np.concatenate([np.frombuffer(r[name], bool) for r in rows]) for name in ("several", "many"))
     order = np.lexsort((around, keys))
     new_key = np.append(True, keys[order][1:] != keys[order][:-1])
     new = new_key | np.append(True, around[order][1:] != around[order][:-1])
     group, key = np.cumsum(new) - 1, np.cumsum(new_key) - 1
     repeated = (np.bincount(group) + np.bincount(group, several[order]) > 1)[group]
-    mixed = (np.bincount(key, new) > 1)[key]
+    different = np.bincount(key, new)
+    mixed, spread = (different > 1)[key], ((different > MOST_SHOWN) | (np.bincount(key, many[order]) > 0))[key]
     known = np.empty(len(order), np.uint8)
-    known[order] = np.where(repeated, np.where(mixed & new, SHOWN, REPEATED), np.where(mixed, OPEN, UNIQUE))
+    known[order] = np.where(spread, SPREAD, np.where(repeated, np.where(mixed & new, SHOWN, REPEATED), np.where(mixed, OPEN, UNIQUE)))
     cuts = np.cumsum([len(p) for p in parts])[:-1]
     return pa.Table.from_pylist([{"bucket": r["bucket"], "block": r["block"], "known": k.tobytes()} for r, k in zip(rows, np.split(known, cuts), strict=True)], _ANSWERED)
 
 
-def _known(answers: list[dict]) -> np.ndarray:
-    return np.concatenate([np.frombuffer(data, np.uint8) for _, data in sorted((r["bucket"], r["known"]) for r in answers if r["known"] is not None)] or [np.zeros(0, np.uint8)])
+def _in_order(answers: list[dict], name: str, dtype: type) -> np.ndarray:
+    """The answers of one kind from all buckets, in the order of the hashes asked about."""
+    return np.concatenate([np.frombuffer(data, dtype) for _, data in sorted((r["bucket"], r[name]) for r in answers if r[name] is not None)] or [np.zeros(0, dtype)])
 
 
 def _common(one: np.ndarray, two: np.ndarray, most: np.ndarray) -> np.ndarray:
@@ -180,9 +206,10 @@ def extend(keys: np.ndarray, before: np.ndarray, after: np.ndarray, n_before: np
 
 
 def _show(table: pa.Table, answers: list[dict], bits: int, block: int) -> list[dict]:
-    """The surroundings of a block's anchors that are to be compared, for each bucket."""
-    found, known = _Anchors(table), _known(answers)
-    chosen = np.flatnonzero(known >= OPEN)
+    """The surroundings of a block's anchors that are to be compared, and the strings to be counted, for each bucket."""
+    found = _Anchors(table)
+    known = found.known(answers)
+    chosen = np.flatnonzero((known == OPEN) | (known == SHOWN))
     padded = np.concatenate([np.zeros(LEFT, np.uint8), found.data + np.uint8(1), np.zeros(RIGHT, np.uint8)])  # no byte of UTF-8 is 255
     out = []
     for bucket, own in blocks.by_bucket(found.keys[chosen], bits):
@@ -192,27 +219,46 @@ def _show(table: pa.Table, answers: list[dict], bits: int, block: int) -> list[d
         position = at[:, None] + np.arange(-LEFT, RIGHT)
         around = np.where((position >= start[:, None]) & (position < end[:, None]), padded[position + LEFT], 0).astype(np.uint8)
         out.append({"bucket": bucket, "block": block, "slots": slots.tobytes(), "keys": found.keys[slots].tobytes(), "around": around.tobytes()})
+    strings, counts = np.unique(found.strings(known)[1], return_counts=True)
+    out += [{"bucket": bucket, "block": block, "strings": blocks.write_sorted(strings[own]), "several": (counts[own] > 1).tobytes()} for bucket, own in blocks.by_bucket(strings, bits)]
     return out
 
 
-_SHOWN = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("slots", pa.binary()), ("keys", pa.binary()), ("around", pa.binary())])
-_EXTENDED = pa.schema([("block", pa.int64()), ("slots", pa.binary()), ("left", pa.binary()), ("right", pa.binary())])
+_SHOWN = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("slots", pa.binary()), ("keys", pa.binary()), ("around", pa.binary()), ("strings", pa.binary()), ("several", pa.binary())])
+_EXTENDED = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("slots", pa.binary()), ("left", pa.binary()), ("right", pa.binary()), ("repeated", pa.binary())])
 
 
-def _compare(shown: pa.Table) -> pa.Table:
-    rows = shown.to_pylist()
+def _count(rows: list[dict]) -> list[dict]:
+    """Whether each string that a block asked about occurs more than once."""
+    parts = [blocks.read_sorted(r["strings"]) for r in rows]
+    _, place, counts = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+    several = np.concatenate([np.frombuffer(r["several"], bool) for r in rows])
+    repeated = several | (counts > 1)[place]
+    cuts = np.cumsum([len(p) for p in parts])[:-1]
+    return [{"bucket": r["bucket"], "block": r["block"], "repeated": x.tobytes()} for r, x in zip(rows, np.split(repeated, cuts), strict=True)]
+
+
+def _extend(rows: list[dict]) -> list[dict]:
+    """How far the surroundings shown by each block repeat."""
     keys = np.concatenate([np.frombuffer(r["keys"], np.uint64) for r in rows])
     around = np.frombuffer(b"".join(r["around"] for r in rows), np.uint8).reshape(-1, LEFT + RIGHT)
     before, after = np.ascontiguousarray(around[:, :LEFT][:, ::-1]), np.ascontiguousarray(around[:, LEFT:])
     left, right = extend(keys, before, after, (before > 0).sum(1), (after > 0).sum(1))
     cuts = np.cumsum([len(r["keys"]) // 8 for r in rows])[:-1]
-    return pa.Table.from_pylist([{"block": r["block"], "slots": r["slots"], "left": a.tobytes(), "right": b.tobytes()} for r, a, b in zip(rows, np.split(left, cuts), np.split(right, cuts), strict=True)], _EXTENDED)
+    return [{"bucket": r["bucket"], "block": r["block"], "slots": r["slots"], "left": a.tobytes(), "right": b.tobytes()} for r, a, b in zip(rows, np.split(left, cuts), np.split(right, cuts), strict=True)]
+
+
+def _compare(shown: pa.Table) -> pa.Table:
+    rows = shown.to_pylist()
+    around, strings = [r for r in rows if r["strings"] is None], [r for r in rows if r["strings"] is not None]
+    return pa.Table.from_pylist((_extend(around) if around else []) + (_count(strings) if strings else []), _EXTENDED)
 
 
 def _remove(table: pa.Table, answers: list[dict]) -> pa.Table:
     """Mark repeated bytes, and return what is left of each document."""
-    found, known = _Anchors(table), _known(answers)
-    whole = ((known == REPEATED) | (known == SHOWN))[found.slot] if len(known) else np.zeros(0, bool)
+    found = _Anchors(table)
+    known = found.known(answers)
+    whole = ((known == REPEATED) | (known == SHOWN))[found.slot]
     left, right = np.zeros(len(known), np.int64), np.zeros(len(known), np.int64)
     for row in answers:
         if row["slots"] is not None:
@@ -220,6 +266,10 @@ def _remove(table: pa.Table, answers: list[dict]) -> pa.Table:
             left[slots], right[slots] = np.frombuffer(row["left"], np.int64), np.frombuffer(row["right"], np.int64)
     start = np.where(whole, found.start, found.at - left[found.slot])
     end = np.where(whole, found.end, found.at + right[found.slot])
+    at, strings = found.strings(known)
+    if len(at):
+        at = at[_in_order(answers, "repeated", bool)[np.unique(strings, return_inverse=True)[1]]]
+        start, end = np.concatenate([start, at]), np.concatenate([end, at + LENGTH])
     depth = np.bincount(start, minlength=len(found.data) + 1) - np.bincount(end, minlength=len(found.data) + 1)
     removed = np.cumsum(depth)[:-1] > 0
     begins = removed.copy()
@@ -243,8 +293,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def show(left: pa.Table, right: pa.Table) -> pa.Table:
         return pa.Table.from_pylist([row for r in left.to_pylist() for row in _show(blocks.unpack(r["packed"]), right.to_pylist(), bits, r["block"])], _SHOWN)
 
-    shown = packed.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(show, "bucket int, block long, slots binary, keys binary, around binary")
-    extended = shown.groupBy("bucket").applyInArrow(_compare, "block long, slots binary, left binary, right binary")
+    shown = packed.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(show, "bucket int, block long, slots binary, keys binary, around binary, strings binary, several binary")
+    extended = shown.groupBy("bucket").applyInArrow(_compare, "bucket int, block long, slots binary, left binary, right binary, repeated binary")
     answers = known.unionByName(extended, allowMissingColumns=True)
     return blocks.with_answers(packed, answers, _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 

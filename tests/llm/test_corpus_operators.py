@@ -4,7 +4,10 @@ import math
 import random
 from collections import Counter
 
-from shardpack.llm import language_model, near_duplicates, repeats
+import numpy as np
+import pyarrow as pa
+
+from shardpack.llm import blocks, language_model, near_duplicates, repeats
 
 
 def _texts(seed: int = 5) -> list[str | None]:
@@ -34,8 +37,7 @@ def test_groups_equal_brute_force(spark):
     assert near_duplicates.group(docs.limit(0)).count() == 0
 
 
-def test_removed_passages_equal_brute_force(spark):
-    texts = _texts()
+def _check_removed(spark, texts):
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[i : i + 200] for d in data for i in range(len(d) - 199))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -47,12 +49,36 @@ def test_removed_passages_equal_brute_force(spark):
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_removed_passages_equal_brute_force(spark):
+    _check_removed(spark, _texts())
+
+
+def _notices(seed: int = 6) -> list[str]:
+    """Texts that share a passage, each between words of its own; some also share what follows."""
+    draw = random.Random(seed)
+    some = lambda n: "".join(draw.choice("abcdefg ") for _ in range(n))
+    notice, ends = some(230), [some(90) for _ in range(40)]
+    return [some(draw.randint(0, 200)) + notice[: draw.choice([150, 230])] + draw.choice(ends) + some(150) for _ in range(600)]
+
+
+def test_passages_in_very_many_places_equal_brute_force(spark):
+    _check_removed(spark, _notices() + _texts())
+
+
+def test_one_group_never_gets_all_surroundings_of_a_frequent_anchor():
+    texts = _notices()
+    table = pa.table({"doc_id": range(len(texts)), "text": texts})
+    found = repeats._Anchors(table)
+    asked = {"bucket": 0, "block": 1, "keys": blocks.write_sorted(found.keys[found.asked]), **{name: getattr(found, name)[found.asked].tobytes() for name in ("around", "several", "many")}}
+    shown = repeats._show(table, repeats._answer(pa.Table.from_pylist([asked])).to_pylist(), 3, 1)
+    keys = Counter(key for row in shown if "keys" in row for key in np.frombuffer(row["keys"], np.uint64).tolist())
+    assert max(Counter(found.keys.tolist()).values()) > repeats.MOST_IN_BLOCK >= max(keys.values(), default=0)
+
+
 def test_intervals_of_a_suffix_array():
     text = "banana"
     suffixes = sorted(text[i:] for i in range(len(text)))
     common = [0] + [next((k for k in range(9) if a[k : k + 1] != b[k : k + 1] or not a[k : k + 1]), 0) for a, b in zip(suffixes, suffixes[1:])]
-    import numpy as np
-
     assert {(suffixes[first][:length], last - first + 1) for length, first, last in repeats.intervals(np.array(common), 1)} == {("a", 3), ("ana", 2), ("na", 2)}
 
 
