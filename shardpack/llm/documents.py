@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shardpack.llm import words
+from shardpack.session import ship_package
 
 #: Bytes of text handed to a transform at once; one longer text forms a slice of its own.
 SLICE_BYTES = 2 << 20
@@ -41,13 +42,14 @@ def slices(batch: pa.RecordBatch, column: int, limit: int = SLICE_BYTES) -> Iter
         start = stop
 
 
-def annotate(docs: DataFrame, make: Callable[[], Transform], fields: str, keep: list[str] | None = None, text: str = "text") -> DataFrame:
+def annotate(docs: DataFrame, make: Callable[[], Transform], fields: str, keep: list[str] | None = None, text: str = "text", slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Add columns computed from each whole text.
 
     `make` runs once per task and returns a function from an array of texts (null texts come
     as empty ones) to one array per column of `fields`, a DDL string.  All columns of `docs`
     stay unless `keep` names some; a column of `docs` with the name of an added one is replaced.
     """
+    ship_package(docs.sparkSession)
     added = T.StructType.fromDDL(fields)
     taken = {name.lower() for name in added.names}
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in taken]
@@ -58,7 +60,7 @@ def annotate(docs: DataFrame, make: Callable[[], Transform], fields: str, keep:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transform = make()
         for batch in batches:
-            for part in slices(batch, at):
+            for part in slices(batch, at, slice_bytes):
                 new = transform(pc.fill_null(part.column(at), ""))
                 yield pa.RecordBatch.from_arrays([part.column(i) for i in range(len(kept))] + new, names=schema.names)
 

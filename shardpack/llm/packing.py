@@ -31,48 +31,18 @@ from shardpack.session import checkpoint_dir, ship_package
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-#: Bytes of text whose distinct words are encoded together.
-_TOGETHER = 8 << 20
-#: Bytes of words and their ids that a worker remembers before it starts afresh.
-_REMEMBERED_BYTES = 64 << 20
-
-
-class WordEncoder:
-    """Token ids of texts; no token spans white space, so each distinct word is encoded once and remembered."""
-
-    def __init__(self, vocabulary: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use all cores
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.large_list(pa.uint32()))
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all texts in a row, and where each text's ids begin, with the end as last."""
-        split = pc.ascii_split_whitespace(texts)
-        found = split.flatten().dictionary_encode()
-        at = pc.index_in(found.dictionary, self._words)
-        new = found.dictionary.filter(at.is_null())
-        encoded = self._tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)
-        known = len(self._words)
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, pa.array([e.ids for e in encoded], self._ids.type)])
-        places = at.to_numpy(zero_copy_only=False)
-        places[np.isnan(places)] = np.arange(known, known + len(new))
-        ids = self._ids.take(pa.array(places.astype(np.int64)).take(found.indices))
-        bounds = split.offsets.to_numpy().astype(np.int64)
-        ends = ids.offsets.to_numpy()[bounds - bounds[0]]
-        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._words, self._ids = self._words[:0], self._ids[:0]
-        return ids.flatten().to_numpy(), ends - ends[0]
 
 
 @functools.lru_cache(maxsize=1)
-def _encoder(vocabulary: str) -> WordEncoder:
+def _memory(vocabulary: str) -> tokens.WordMemory:
     """The encoder of a worker process, which keeps its words from one task to the next."""
-    return WordEncoder(vocabulary)
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use all cores
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
+    return tokens.WordMemory(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
 
 
 def cut(docs: DataFrame, vocabulary: str, longest: int = SEQUENCE_TOKENS, end_id: int = END_ID, with_ids: bool = False) -> DataFrame:
@@ -85,11 +55,12 @@ def cut(docs: DataFrame, vocabulary: str, longest: int = SEQUENCE_TOKENS, end_id
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "token_ids"][: 6 if with_ids else 5]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in documents.slices(batch, 1, _TOGETHER)):
-            ids, ends = _encoder(shared.value).encode(pc.fill_null(part.column(1), ""))
+        for part in (part for batch in batches for part in documents.slices(batch, 1, tokens.SLICE_BYTES)):
+            encoded = _memory(shared.value).encode(pc.fill_null(part.column(1), ""))
+            ids, ends = encoded.values.to_numpy(), encoded.offsets.to_numpy()
             rows, shown = [], []
             for row, (first, last) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)):
-                own = np.append(ids[first:last], np.uint32(end_id)).astype("<u4")
+                own = np.append(ids[first:last], end_id).astype("<u4")
                 for piece, start in enumerate(range(0, len(own), longest)):
                     held = own[start : start + longest]
                     rows.append((row, piece, start, len(held), zlib.crc32(held.tobytes())))

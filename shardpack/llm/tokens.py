@@ -15,10 +15,11 @@ import functools
 import json
 import os
 import unicodedata
-from collections.abc import Iterable
-from itertools import chain
+from collections.abc import Callable, Iterable
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,11 +28,11 @@ from shardpack.llm import documents
 
 WORD_END = "</w>"
 VOCABULARY = "word_bpe_49k.json"
-#: Texts are split at these characters that Python, but not Unicode, counts as white space.
-_SEPARATORS = regex.compile("[\x1c-\x1f]")
 _WHITE_SPACE = regex.compile(r"\p{White_Space}+")
-#: White-space separated pieces remembered by a task before it starts afresh.
-REMEMBERED = 800_000
+#: Bytes of text whose words are looked up together.
+SLICE_BYTES = 8 << 20
+#: What a worker remembers before it starts afresh: bytes of words and their ids, and pairs of tokens.
+REMEMBERED_BYTES, REMEMBERED_PAIRS = 48 << 20, 200_000
 
 
 def byte_characters() -> dict[int, str]:
@@ -57,7 +58,6 @@ class WordTokenizer:
         self._specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self._characters = byte_characters()
         self._stable: dict[tuple[str, str], bool] = {}
-        self._pieces: dict[str, list[int]] = {}
 
     def merge(self, symbols: list[str]) -> list[str]:
         """Join neighbouring symbols, the best-ranked pair first, until no pair can be joined."""
@@ -83,6 +83,8 @@ class WordTokenizer:
         """Whether `token` after the token `before` (or at a word's start) stays as it is."""
         known = self._stable.get((before, token))
         if known is None:
+            if len(self._stable) >= REMEMBERED_PAIRS:
+                self._stable.clear()
             known = self.merge(self._symbols(before) + self._symbols(token)) == [*filter(None, [before]), token]
             self._stable[before, token] = known
         return known
@@ -137,24 +139,49 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of each text."""
-        if len(self._pieces) > REMEMBERED:
-            self._pieces = {}
-        pieces = [[p for p in _WHITE_SPACE.split(t) if p] if _SEPARATORS.search(t) else t.split() for t in texts]
-        new = {p: self._split(p) for p in set(chain.from_iterable(pieces)).difference(self._pieces)}
-        encoded = self.encode_words({w for parts in new.values() for w in parts if isinstance(w, str)})
-        for piece, parts in new.items():
-            self._pieces[piece] = [i for w in parts for i in (encoded[w] if isinstance(w, str) else [w])]
-        return [list(chain.from_iterable(map(self._pieces.__getitem__, p))) for p in pieces]
-
-    def decode(self, ids: Iterable[int]) -> str:
-        """The tokens' strings with blanks between them; word ends stay visible."""
-        return " ".join(map(self.strings.__getitem__, ids))
+        split = [[w for piece in _WHITE_SPACE.split(t) if piece for w in self._split(piece)] for t in texts]
+        encoded = self.encode_words({w for parts in split for w in parts if isinstance(w, str)})
+        return [[i for w in parts for i in (encoded[w] if isinstance(w, str) else [w])] for parts in split]
+
+
+class WordMemory:
+    """Token ids of texts from those of their distinct words, each of which is encoded once and remembered.
+
+    `encode_words` gives the ids of each word of a list; no token may span white space.
+    """
+
+    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]]):
+        self._encode_words = encode_words
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.large_list(pa.int32()))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        split = pc.ascii_split_whitespace(texts)
+        found = split.flatten().dictionary_encode()
+        at = pc.index_in(found.dictionary, self._words)
+        new = found.dictionary.filter(at.is_null())
+        places = pc.fill_null(at, -1).to_numpy().astype(np.int64)
+        places[places < 0] = np.arange(len(self._words), len(self._words) + len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, pa.array(self._encode_words(new.to_pylist()), self._ids.type)])
+        ids = self._ids.take(pa.array(places).take(found.indices))
+        bounds = split.offsets.to_numpy().astype(np.int64)
+        ends = ids.offsets.to_numpy()[bounds - bounds[0]]
+        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            self._words, self._ids = self._words[:0], self._ids[:0]
+        return pa.ListArray.from_arrays(pa.array((ends - ends[0]).astype(np.int32)), ids.flatten())
 
 
 @functools.lru_cache(maxsize=1)
-def _tokenizer(vocabulary: str) -> WordTokenizer:
-    """The tokenizer of a worker process, which keeps the words it knows from one task to the next."""
-    return WordTokenizer(vocabulary)
+def _memory(vocabulary: str) -> tuple[WordMemory, pa.Array]:
+    """What a worker process keeps from one task to the next: its encoder, and the string of each id."""
+    tokenizer = WordTokenizer(vocabulary)
+    return WordMemory(tokenizer.encode), pa.array([tokenizer.strings.get(i) for i in range(max(tokenizer.strings) + 1)])
+
+
+def decode(ids: pa.ListArray, strings: pa.Array) -> pa.Array:
+    """The tokens' strings with blanks between them; word ends stay visible."""
+    return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, strings.take(ids.values)), " ")
 
 
 def load_vocabulary(folder: str | None = None) -> str:
@@ -168,15 +195,15 @@ def encode_documents(docs: DataFrame, vocabulary: str, keep: list[str] | None =
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def make():
-        tokenizer = _tokenizer(shared.value)
+        memory, strings = _memory(shared.value)
 
         def transform(texts: pa.Array) -> list[pa.Array]:
-            ids = tokenizer.encode(texts.to_pylist())
-            return [pa.array(ids, pa.list_(pa.int32())), pa.array(map(tokenizer.decode, ids), pa.string())]
+            ids = memory.encode(texts)
+            return [ids, decode(ids, strings)]
 
         return transform
 
-    return documents.annotate(docs, make, "token_ids array<int>, decoded string", keep)
+    return documents.annotate(docs, make, "token_ids array<int>, decoded string", keep, slice_bytes=SLICE_BYTES)
 
 
 def tokenize_documents_job(spark, tables_dir: str) -> DataFrame:

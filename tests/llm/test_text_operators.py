@@ -32,13 +32,16 @@ def test_secret_patterns():
     assert [(kind, text[s:e]) for kind, s, e in secrets.find_patterns(text)] == [("assign", "API_KEY = 'abc123XYZ"), ("access", "AKIA" + "A1" * 8), ("hex", "0f" * 12)]
 
 
-def test_tokens_equal_the_library():
+def test_tokens_equal_the_library(monkeypatch):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY))
-    own = tokens.WordTokenizer(tokens.load_vocabulary())
-    texts = [t or "" for t in ODD] + ["It's UNBELIEVABLE, isn't it?", "ΑΣ İ <|endoftext|>é", "a\u0085b c d 12½"]
-    for text, ids in zip(texts, own.encode(texts), strict=True):
-        assert ids == library.encode(text, add_special_tokens=False).ids
-        assert own.decode(ids) == library.decode(ids, skip_special_tokens=False)
+    memory, strings = tokens._memory(tokens.load_vocabulary())
+    texts = [t or "" for t in ODD] + ["It's UNBELIEVABLE, isn't it?", "ΑΣ İ <|endoftext|>é", "a\u0085b c d 12½", "a\u3000b\x1cc\u00a0 'S", "a<|endoftext|> b"]
+    for _ in range(3):  # from new words, from known ones, and after both are forgotten
+        found = memory.encode(pa.array(["left out", *texts])[1:])
+        for text, ids, decoded in zip(texts, found.to_pylist(), tokens.decode(found, strings).to_pylist(), strict=True):
+            assert ids == library.encode(text, add_special_tokens=False).ids
+            assert decoded == library.decode(ids, skip_special_tokens=False)
+        monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 0)
 
 
 def test_statistics_of_a_text():
