@@ -9,9 +9,9 @@ Documents with equal sets are one node from the start.  Shingles that no other c
 the similarity that a node can reach; buckets drop the nodes that cannot reach the threshold with any
 of the others.  In each bucket every node is then compared with one of them, the hub, which has the
 fewest shingles of its own; what that links becomes one component.  This is repeated with another hub
-for the nodes that are still apart.  At last, nodes of a bucket that are in different components are
-compared with each other, so a large group of copies costs a few comparisons for each member, and no
-link is skipped.
+for the nodes that are still apart.  At last, nodes of different components are compared if they share
+one of their rarest shingles early enough to reach the threshold.  So a large group of copies costs a few
+comparisons for each member, and no link is skipped.
 
 A document of fewer than five words has its whole word sequence as its only shingle.  One without
 words is linked with nothing.  Rows with equal ids count as one document; rows without an id stay
@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardpack.llm import documents, words
@@ -124,8 +124,8 @@ def connect(links: DataFrame) -> DataFrame:
             return found
 
 
-def count_own(texts: DataFrame) -> DataFrame:
-    """How many shingles of a node no other node has, as n_own; nodes without such shingles are left out."""
+def _explode_shingles(texts: DataFrame) -> DataFrame:
+    """One row (node, shingle) for each distinct shingle of each node's text."""
 
     def run(batches):
         for batch in batches:
@@ -133,8 +133,40 @@ def count_own(texts: DataFrame) -> DataFrame:
                 hashes, bounds = shingle(part.column(1))
                 yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(np.repeat(np.arange(len(part)), np.diff(bounds)))), pa.array(hashes.view(np.int64))], names=["node", "shingle"])
 
-    found = texts.select("node", "text").mapInArrow(run, "node long, shingle long")
-    return found.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1").groupBy("node").agg(F.count("*").alias("n_own"))
+    return texts.select("node", "text").mapInArrow(run, "node long, shingle long")
+
+
+def count_own(texts: DataFrame) -> DataFrame:
+    """How many shingles of a node no other node has, as n_own; nodes without such shingles are left out."""
+    return _explode_shingles(texts).groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1").groupBy("node").agg(F.count("*").alias("n_own"))
+
+
+def can_reach(n_common: str, one: str, two: str) -> Column:
+    """Whether sets of two sizes are similar enough if they have that many shingles in common."""
+    return F.expr(f"{100 + SIMILARITY_PERCENT} * ({n_common}) >= {SIMILARITY_PERCENT} * (({one}) + ({two}))")
+
+
+def meet_in_rarest(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different components that may be similar, for `nodes` (node, component, n_shingles).
+
+    A node's shingles are put in order, the rarest first.  The first one that two similar nodes have in
+    common leaves each of them enough shingles, itself included, to reach the threshold.  So copies of one
+    text with many edits of their own never meet, however many there are.
+    """
+    found = _explode_shingles(texts.join(nodes.select("node"), "node")).checkpoint()
+    shared = found.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    whole = Window.partitionBy("node")
+    later = F.count("*").over(whole) - F.row_number().over(whole.orderBy("n", "shingle")) + 1
+    least = f"{SIMILARITY_PERCENT} * n_shingles / 100"  # the smallest set that can be similar
+    entries = found.join(shared, "shingle").withColumn("later", later).drop("n").join(nodes, "node").where(can_reach("later", "n_shingles", least)).checkpoint()
+    for _ in range(2):  # what the smallest set with the same shingle rules out may leave other shingles to one component
+        groups = entries.groupBy("shingle", "component").agg(F.min("n_shingles").alias("smallest"), F.count("*").alias("n"))
+        groups = groups.groupBy("shingle").agg(F.min("smallest").alias("smallest"), F.max_by("component", "n").alias("main"), F.count("*").alias("n")).where("n > 1").drop("n")
+        entries = entries.select("shingle", "node", "component", "n_shingles", "later").join(groups, "shingle")
+        entries = entries.where(can_reach("later", "n_shingles", f"greatest(smallest, {least})")).checkpoint()
+    one, two = (side.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "component", "n_shingles", "later"))) for side, x in ((entries.where("component <> main"), "a"), (entries, "b")))
+    met = one.join(two, "shingle").where((F.col("component_a") != F.col("component_b")) & can_reach("least(later_a, later_b)", "n_shingles_a", "n_shingles_b"))
+    return met.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
 
 
 def find_components(nodes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -145,16 +177,10 @@ def find_components(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     apart = keys.join(count_own(texts), "node", "left").select("key", "node", F.col("node").alias("component"), "n_shingles", common.alias("n_common")).checkpoint()
     tried = links = keys.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
 
-    def can_reach(n_common: str, one: str, two: str) -> Column:
-        """Whether sets of two sizes are similar enough if they have that many shingles in common."""
-        return F.expr(f"{100 + SIMILARITY_PERCENT} * {n_common} >= {SIMILARITY_PERCENT} * ({one} + {two})")
-
-    def compare(one: DataFrame, two: DataFrame, condition: Column = F.lit(True)) -> DataFrame:
-        """Try the pairs of nodes that share a key but no component, and return all components after that."""
+    def compare(pairs: DataFrame) -> DataFrame:
+        """Try the pairs (a, b) not tried before, and return all components after that."""
         nonlocal tried, links
-        one, two = (side.select("key", *(F.col(c).alias(f"{c}_{x}") for c in side.columns if c != "key")) for side, x in ((one, "a"), (two, "b")))
-        met = one.join(two, "key").where((F.col("component_a") != F.col("component_b")) & can_reach("least(n_common_a, n_common_b)", "n_shingles_a", "n_shingles_b") & condition)
-        pairs = met.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct().join(tried, ["a", "b"], "left_anti").checkpoint()
+        pairs = pairs.distinct().join(tried, ["a", "b"], "left_anti").checkpoint()
         tried, links = tried.union(pairs), links.union(_similar(pairs, texts).checkpoint())
         return connect(links)
 
@@ -162,15 +188,13 @@ def find_components(nodes: DataFrame, docs: DataFrame) -> DataFrame:
         smallest = apart.groupBy("key").agg(F.min("n_shingles").alias("smallest"))
         apart = apart.join(smallest, "key").where(can_reach("n_common", "n_shingles", "smallest")).drop("smallest")
         order = F.struct(F.col("n_shingles") - F.col("n_common"), F.xxhash64("node", F.lit(turn)))
-        hubs = apart.groupBy("key").agg(F.min_by(F.struct("node", "component", "n_shingles", "n_common"), order).alias("hub")).select("key", "hub.*")
-        placed = apart.withColumnRenamed("component", "old").join(compare(hubs, apart), "node", "left").withColumn("component", F.coalesce("component", "node"))
+        hubs = apart.groupBy("key").agg(F.min_by(F.struct(*(F.col(c).alias(f"{c}_hub") for c in ("node", "component", "n_shingles", "n_common"))), order).alias("hub")).select("key", "hub.*")
+        met = apart.join(hubs, "key").where((F.col("component") != F.col("component_hub")) & can_reach("least(n_common, n_common_hub)", "n_shingles", "n_shingles_hub"))
+        found = compare(met.select(F.least("node", "node_hub").alias("a"), F.greatest("node", "node_hub").alias("b")))
+        placed = apart.withColumnRenamed("component", "old").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
         mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
         apart = placed.join(mixed, "key").select(apart.columns).checkpoint()
-    bands = nodes.select("node", F.slice("bands", 1, BANDS).alias("low"), F.slice("bands", 1 + BANDS, BANDS).alias("high"))
-    first, second = (F.get(F.array_intersect(f"{side}_a", f"{side}_b"), 0) for side in ("low", "high"))
-    meet_first = (F.col("node_a") < F.col("node_b")) & (F.xxhash64(first, second) == F.col("key"))  # of all keys that two nodes share
-    banded = apart.join(bands, "node").checkpoint()
-    return compare(banded, banded, meet_first)
+    return compare(meet_in_rarest(apart.select("node", "component", "n_shingles").distinct().checkpoint(), texts))
 
 
 def group(docs: DataFrame) -> DataFrame:

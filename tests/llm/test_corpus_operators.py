@@ -98,3 +98,18 @@ def test_language_model_counts_and_probabilities(spark):
 def test_weights_prefer_the_better_estimate():
     weights = language_model.learn_weights([(3, 1040, 0, 90), (3, 0, 1008, 10)])[3]
     assert weights[0] > 0.8 and math.isclose(sum(weights), 1)
+
+
+def test_many_copies_with_edits_of_their_own_equal_brute_force(spark):
+    draw = random.Random(11)
+    base = [f"w{i}" for i in range(150)]
+    edit = lambda words, share: [w if draw.random() > share else f"x{draw.random()}" for w in words]
+    families = [edit(base, 0.02) for _ in range(4)]
+    texts = [" ".join(edit(draw.choice(families), draw.choice([0.01, 0.03, 0.035, 0.05]))[: draw.choice([150, 120])]) for _ in range(260)]
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    nodes = spark.createDataFrame([(i, i, len(s)) for i, s in enumerate(sets)], "node long, component long, n_shingles long")
+    table = spark.createDataFrame(list(enumerate(texts)), "node long, text string")
+    met = near_duplicates.meet_in_rarest(nodes, table).distinct().checkpoint()
+    similar = {(a, b) for b in range(len(sets)) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    assert {tuple(r) for r in near_duplicates._similar(met, table).collect()} == similar
+    assert 0 < len(similar) < len(sets) ** 2 / 4 and met.count() < 6 * len(similar)
