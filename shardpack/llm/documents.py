@@ -63,6 +63,7 @@ def annotate(docs: DataFrame, make: Callable[[], Transform], fields: str, keep:
             for part in slices(batch, at, slice_bytes):
                 new = transform(pc.fill_null(part.column(at), ""))
                 yield pa.RecordBatch.from_arrays([part.column(i) for i in range(len(kept))] + new, names=schema.names)
+        pa.default_memory_pool().release_unused()  # the worker may next run a task that needs it otherwise
 
     return source.mapInArrow(run, schema)
 

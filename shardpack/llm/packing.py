@@ -69,6 +69,7 @@ def cut(docs: DataFrame, vocabulary: str, longest: int = SEQUENCE_TOKENS, end_id
             row, piece, start, length, crc = np.array(rows, np.int64).T
             columns = [part.column(0).take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), pa.array(crc)]
             yield pa.RecordBatch.from_arrays(columns + ([pa.array(shown, pa.list_(pa.int32()))] if with_ids else []), names=names)
+        pa.default_memory_pool().release_unused()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     fields = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + (", token_ids array<int>" if with_ids else "")

@@ -30,9 +30,9 @@ WORD_END = "</w>"
 VOCABULARY = "word_bpe_49k.json"
 _WHITE_SPACE = regex.compile(r"\p{White_Space}+")
 #: Bytes of text whose words are looked up together.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 #: What a worker remembers before it starts afresh: bytes of words and their ids, and pairs of tokens.
-REMEMBERED_BYTES, REMEMBERED_PAIRS = 48 << 20, 200_000
+REMEMBERED_BYTES, REMEMBERED_PAIRS = 32 << 20, 200_000
 
 
 def byte_characters() -> dict[int, str]:
