@@ -29,7 +29,7 @@ from shardpack.operators.shards import add_keys, assign_shards, layout_positions
 from shardpack.session import checkpoint_dir, scratch_path, ship_package
 from shardpack.sources import tables
 from shardpack.sources.blobs import (
-    check_all_files, check_files_exist, fetch_from_table, file_reader, with_verdict,
+    check_all_files, check_files_exist, fetch_from_table, file_reader, qualified, with_verdict,
 )
 from shardpack.sources.hadoop_fs import HadoopFS
 from shardpack.sources.manifests import (
@@ -72,9 +72,11 @@ def read_pointer(spark: SparkSession, root: str) -> str | None:
 
 
 def write_run(records: DataFrame, root: str, num_shards: int, run_ts: datetime | str | None = None,
-              tie_cols: list[str] | None = None, move_pointer: bool = True) -> str:
+              tie_cols: list[str] | None = None, move_pointer: bool = True, conf: dict | None = None) -> str:
     """Write ``records`` (shard, key, content) as a new run under ``root``; return its path.
 
+    ``conf`` holds Hadoop output settings, such as those of ``compression_settings``.
+
     Fails with :class:`RunExistsError` if the run directory exists.  The pointer moves only
     after every shard file is committed and renamed.
     """
@@ -83,7 +85,7 @@ def write_run(records: DataFrame, root: str, num_shards: int, run_ts: datetime |
     fs = HadoopFS(spark, run_path)
     if fs.exists(run_path):
         raise RunExistsError(f"run directory already exists: {run_path}")
-    write_sequence_files(records, run_path, num_shards, tie_cols=tie_cols)
+    write_sequence_files(records, run_path, num_shards, tie_cols=tie_cols, conf=conf)
     if move_pointer:
         publish_pointer(spark, root, run_path)
     return run_path
@@ -118,7 +120,8 @@ def pack_from_table(lines: DataFrame, store: DataFrame, num_shards: int, root: s
 
 
 def pack_from_files(lines: DataFrame, num_shards: int, root: str, run_ts: datetime | str | None = None,
-                    base_dir: str | None = None, mount_dir: str | None = None, with_rows: bool = True) -> PackResult:
+                    base_dir: str | None = None, mount_dir: str | None = None, with_rows: bool = True,
+                    conf: dict | None = None) -> PackResult:
     """Pack numbered lines whose URIs name files on a file system.
 
     The result has a row for each packed line only if ``with_rows`` asks for them.
@@ -136,21 +139,22 @@ def pack_from_files(lines: DataFrame, num_shards: int, root: str, run_ts: dateti
         raise RunExistsError(f"run directory already exists: {run_path}")
     ship_package(spark)
     check_files_exist(keyed, "uri", base_dir, mount_dir)
-    write_sequence_files(keyed.select("shard", "key", "ordinal", F.col("uri").alias("content")), run_path, n,
-                         tie_cols=["ordinal"], value_of=file_reader(base_dir, mount_dir))
+    write_sequence_files(keyed.select("shard", "key", "ordinal", qualified(spark, F.col("uri"), mount_dir).alias("content")), run_path, n,
+                         tie_cols=["ordinal"], value_of=file_reader(base_dir, mount_dir), conf=conf)
     publish_pointer(spark, root, run_path)
     return PackResult(run_path, packed_rows(spark, run_path, keyed, n) if with_rows else None)
 
 
 def pack(spark: SparkSession, manifests: list[str], num_shards: int, root: str,
-         run_ts: datetime | str | None = None, base_dir: str | None = None, mount_dir: str | None = None) -> str:
+         run_ts: datetime | str | None = None, base_dir: str | None = None, mount_dir: str | None = None,
+         conf: dict | None = None) -> str:
     """The packer's command: manifest text files in, one run of N shards out; returns the run path.
 
-    Relative URIs resolve against ``base_dir``; absolute local paths are read under
+    ``conf`` holds Hadoop output settings, such as those of ``compression_settings``.  Relative URIs resolve against ``base_dir``; absolute local paths are read under
     ``mount_dir`` when given.
     """
     lines = read_manifest_files(spark, manifests)
-    return pack_from_files(lines, num_shards, root, run_ts, base_dir, mount_dir, with_rows=False).run_path
+    return pack_from_files(lines, num_shards, root, run_ts, base_dir, mount_dir, with_rows=False, conf=conf).run_path
 
 
 # ---------------------------------------------------------------------------------------------

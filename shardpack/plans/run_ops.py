@@ -24,7 +24,10 @@ from shardpack.sources import tables
 from shardpack.sources.blobs import files_only, with_digest
 from shardpack.sources.hadoop_fs import HadoopFS
 from shardpack.sources.manifests import LINE_URIS_SQL
-from shardpack.sources.sequencefile import read_records, read_runs, read_sequence_files, write_many_runs, write_sequence_files
+from shardpack.sources.sequencefile import (
+    CODECS, compression_settings, read_compression, read_records, read_runs, read_sequence_files, shard_files,
+    write_many_runs, write_sequence_files,
+)
 
 #: Run time used for runs that jobs build as their own input, so that repeated runs of a
 #: job produce the same directory names.
@@ -166,6 +169,40 @@ def shard_balance_report_job(spark: SparkSession, tables_dir: str, num_shards: i
     return shard_balance_report(run.rows.filter(F.col("status") == "packed"))
 
 
+def compare_compression(records: DataFrame, root: str, num_shards: int, codec: str = "deflate", run_ts=None) -> DataFrame:
+    """Write ``records`` (shard, key, content, ordinal) uncompressed, record- and block-compressed; compare the files.
+
+    Fails if a file's header names another compression, or if a run does not return the same records.
+    """
+    spark = records.sparkSession
+    runs, sizes = {}, []
+    for kind in ("none", "record", "block"):
+        runs[kind] = write_run(records, f"{root}/{kind}", num_shards, run_ts, ["ordinal"], conf=compression_settings(kind, codec))
+        fs = HadoopFS(spark, runs[kind])
+        for name, path in shard_files(spark, runs[kind]):
+            expected = (kind, None if kind == "none" else CODECS.get(codec, codec))
+            if read_compression(fs, path) != expected:
+                raise ValueError(f"{path} is not written as {expected}")
+            sizes.append((kind, name, fs.total_size(path)))
+    back = read_runs(spark, runs).withColumnRenamed("run", "compression").groupBy("compression", "file_name").agg(
+        F.count(F.lit(1)).alias("records"), F.sum(F.octet_length("content")).cast("long").alias("value_bytes"),
+        *(F.bit_xor(F.xxhash64(F.lit(i), "pos_in_file", "key", "content")).alias(f"digest_{i}") for i in range(2)),
+    ).checkpoint(eager=True)
+    unequal = back.groupBy("file_name").agg(F.count_distinct("digest_0", "digest_1").alias("n"), F.count(F.lit(1)).alias("runs")).filter("n > 1 OR runs < 3")
+    if not unequal.isEmpty():
+        raise ValueError("the compressed runs do not return the same records")
+    lengths = spark.createDataFrame(sizes, "compression string, file_name string, file_bytes long")
+    return back.join(lengths, ["compression", "file_name"]).select(
+        "compression", old_shard(F.col("file_name")).alias("shard"), "file_name", "records", "value_bytes", "file_bytes")
+
+
+def compare_pack_compression_job(spark: SparkSession, tables_dir: str, num_shards: int = 7, codec: str = "deflate") -> DataFrame:
+    """Pack the listed files uncompressed, record-compressed and block-compressed, to choose how runs are stored."""
+    n = clamp_shards(num_shards)
+    records = packed_records(spark, tables_dir, n).select("shard", "key", "content", "ordinal").checkpoint(eager=True)
+    return compare_compression(records, scratch_path(spark, "compression"), n, codec, BUILD_RUN_TS)
+
+
 def redeal(records: DataFrame, order_cols: list[str], num_shards: int) -> DataFrame:
     """Number records by ``order_cols`` from 0 and deal them round-robin over N new shards."""
     n = clamp_shards(num_shards)

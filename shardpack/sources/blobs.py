@@ -6,7 +6,8 @@ Two stores are supported:
   Parquet or Delta table of images.  Fetching is a many-to-one join on the URI, made skew-safe
   by :func:`shardpack.operators.joins.lookup_join`; the store is scanned once and only the
   columns needed are read.
-* a **file system** (local, mounted, or any pyarrow file system): the bytes are read inside
+* a **file system**, the one that each URI's scheme names (local, HDFS, ViewFs, S3, Google or
+  Azure storage), or the session's default one for paths without a scheme: the bytes are read inside
   the tasks with ``mapInArrow``, so no payload crosses a shuffle when the rows were routed
   first.  Each URI is opened literally: no globbing and no percent-decoding, so ``s%20p.bin``,
   ``s p.bin`` and ``g[1].bin`` are three different files; hidden, empty and ``.gz`` files are
@@ -17,10 +18,11 @@ A URI that names no file, or names a directory, fails the job with the URI in th
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -123,59 +125,61 @@ def with_digest(df: DataFrame, content_col: str = "content") -> DataFrame:
 # File systems
 # ---------------------------------------------------------------------------------------------
 
-def _split_scheme(uri: str) -> tuple[str | None, str]:
-    """('file', '/a/b') for 'file:///a/b'; (None, uri) when there is no scheme."""
-    head, sep, rest = uri.partition("://")
-    if sep and head and head[0].isalpha() and all(ch.isalnum() or ch in "+-." for ch in head):
-        return head.lower(), rest
-    return None, uri
+#: scheme:/path or scheme://authority/path
+_SCHEMED = re.compile(r"([A-Za-z][A-Za-z0-9+.\-]*):(?://([^/]*))?(/.*|)\Z", re.DOTALL)
 
 
-def _open_fs(scheme: str | None, rest: str, base_dir: str | None, cache: dict, mount_dir: str | None = None):
-    """(filesystem, path) for a URI; local paths are used as they are, never decoded.
+def split_uri(uri: str) -> tuple[str | None, str, str]:
+    """(scheme, authority, path): ('file', '', '/a') for 'file:/a' and 'file:///a'; no scheme leaves the whole text as path."""
+    found = _SCHEMED.match(uri)
+    return (found[1].lower(), found[2] or "", found[3]) if found and (found[3] or found[2]) else (None, "", uri)
+
+
+def qualified(spark: SparkSession, uri: Column, mount_dir: str | None = None) -> Column:
+    """An absolute path without a scheme gets that of the session's default file system, as Hadoop's settings name it."""
+    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///").rstrip("/")
+    if mount_dir or split_uri(default + "/")[0] == "file":
+        return uri
+    return F.when(uri.startswith("/"), F.concat(F.lit(default), uri)).otherwise(uri)
+
+
+def _open_fs(uri: str, base_dir: str | None, cache: dict, mount_dir: str | None = None):
+    """(file system, path) for a URI, by its scheme; paths are used as they are, never decoded.
 
     Relative paths resolve against ``base_dir``; absolute local paths are read under
-    ``mount_dir`` when the store is mounted somewhere else.
+    ``mount_dir`` when the store is mounted somewhere else.  HDFS and ViewFs are opened with
+    Hadoop's own client library and settings.
     """
     import pyarrow.fs as pafs
 
+    scheme, authority, path = split_uri(uri)
     if scheme in (None, "file"):
-        path = rest
-        if scheme == "file" and not path.startswith("/"):
-            path = "/" + path.split("/", 1)[1] if "/" in path else "/"
         if not path.startswith("/"):
             if not base_dir:
-                raise ValueError(f"relative URI {rest!r} needs a base directory")
+                raise ValueError(f"relative URI {uri!r} needs a base directory")
             path = base_dir.rstrip("/") + "/" + path
         elif mount_dir:
             path = mount_dir.rstrip("/") + path
-        fs = cache.setdefault("local", pafs.LocalFileSystem())
-        return fs, path
-    authority, _, path = rest.partition("/")
-    if scheme in ("s3", "s3a", "s3n"):
-        fs = cache.setdefault(("s3", authority), pafs.S3FileSystem())
-        return fs, f"{authority}/{path}"
-    if scheme == "hdfs":
-        host, _, port = authority.partition(":")
-        key = ("hdfs", authority)
-        if key not in cache:
-            cache[key] = pafs.HadoopFileSystem(host or "default", int(port) if port else 8020)
-        return cache[key], "/" + path
-    if scheme in ("gs", "gcs"):
-        fs = cache.setdefault(("gcs", authority), pafs.GcsFileSystem())
-        return fs, f"{authority}/{path}"
-    raise ValueError(f"unsupported URI scheme {scheme!r} in {scheme}://{rest}")
+        return cache.setdefault("file", pafs.LocalFileSystem()), path
+    container, _, account = authority.rpartition("@")
+    kinds = {
+        "hdfs": (lambda: pafs.HadoopFileSystem(f"hdfs://{authority}" if authority else "default", 0), path),
+        "viewfs": (lambda: pafs.HadoopFileSystem(f"viewfs://{authority}", 0), path),
+        **dict.fromkeys(("s3", "s3a", "s3n"), (lambda: pafs.S3FileSystem(), authority + path)),
+        **dict.fromkeys(("gs", "gcs"), (lambda: pafs.GcsFileSystem(), authority + path)),
+        **dict.fromkeys(("abfs", "abfss"), (lambda: pafs.AzureFileSystem(account.partition(".")[0]), container + path)),
+    }
+    if scheme not in kinds:
+        raise ValueError(f"no file system for the scheme of {uri!r}")
+    make, place = kinds[scheme]
+    if (scheme, authority) not in cache:
+        cache[scheme, authority] = make()
+    return cache[scheme, authority], place
 
 
 def filesystem_for(path: str, cache: dict | None = None):
-    """(pyarrow file system, path) for a directory or file path given as a URI or plain path.
-
-    Hadoop-style ``file:/x`` paths are read as ``/x``.
-    """
-    if path.startswith("file:") and not path.startswith("file://"):
-        path = path[len("file:"):]
-    scheme, rest = _split_scheme(path)
-    return _open_fs(scheme, rest, None, {} if cache is None else cache)
+    """(pyarrow file system, path) for a directory or file path given as a URI or plain path."""
+    return _open_fs(path, None, {} if cache is None else cache)
 
 
 def read_file_bytes(uri: str, base_dir: str | None = None, cache: dict | None = None,
@@ -183,9 +187,7 @@ def read_file_bytes(uri: str, base_dir: str | None = None, cache: dict | None =
     """Every byte of the file a URI names, read without decompression."""
     import pyarrow.fs as pafs
 
-    cache = {} if cache is None else cache
-    scheme, rest = _split_scheme(uri)
-    fs, path = _open_fs(scheme, rest, base_dir, cache, mount_dir)
+    fs, path = _open_fs(uri, base_dir, {} if cache is None else cache, mount_dir)
     info = fs.get_file_info(path)
     if info.type == pafs.FileType.NotFound:
         raise MissingFilesError(f"listed URI names no file: {uri!r}")
@@ -218,7 +220,8 @@ def fetch_files(df: DataFrame, uri_col: str = "uri", base_dir: str | None = None
         window = workers * 2
         with ThreadPoolExecutor(max_workers=workers) as pool:
             for batch in batches:
-                uris = batch.column(uri_col).to_pylist()
+                uris = batch.column("_open").to_pylist()
+                batch = batch.drop_columns(["_open"])
                 start, held, contents = 0, 0, []
                 for w in range(0, len(uris), window):
                     chunk = uris[w: w + window]
@@ -235,7 +238,14 @@ def fetch_files(df: DataFrame, uri_col: str = "uri", base_dir: str | None = None
                     part = batch.slice(start, batch.num_rows - start)
                     yield part.append_column("content", pa.array(contents, type=pa.binary()))
 
-    return df.mapInArrow(fetch, out_schema)
+    return df.withColumn("_open", qualified(df.sparkSession, F.col(uri_col), mount_dir)).mapInArrow(fetch, out_schema)
+
+
+def fetch_across_file_systems(df: DataFrame, uri_col: str = "uri", base_dir: str | None = None) -> DataFrame:
+    """Add scheme (null if the URI has none), n_bytes and content_md5 of the file that each URI names."""
+    scheme = F.regexp_extract(uri_col, "^([A-Za-z][A-Za-z0-9+.-]*):/", 1)
+    fetched = with_digest(fetch_files(df, uri_col, base_dir)).drop("content")
+    return fetched.withColumn("scheme", F.when(scheme != "", F.lower(scheme))).select(*df.columns, "scheme", "n_bytes", "content_md5")
 
 
 def file_reader(base_dir: str | None = None, mount_dir: str | None = None, threads: int = 8):
@@ -286,8 +296,7 @@ def check_files_exist(df: DataFrame, uri_col: str = "uri", base_dir: str | None
         cache: dict = {}
 
         def kind(uri):
-            scheme, rest = _split_scheme(uri)
-            fs, path = _open_fs(scheme, rest, base_dir, cache, mount_dir)
+            fs, path = _open_fs(uri, base_dir, cache, mount_dir)
             t = fs.get_file_info(path).type
             return None if t == pafs.FileType.File else ("directory" if t == pafs.FileType.Directory else "missing")
 
@@ -299,7 +308,7 @@ def check_files_exist(df: DataFrame, uri_col: str = "uri", base_dir: str | None
                 yield pa.RecordBatch.from_pydict({"uri": [u for u, _ in bad], "problem": [k for _, k in bad]},
                                                  schema=pa.schema([("uri", pa.string()), ("problem", pa.string())]))
 
-    bad = df.select(F.col(uri_col)).mapInArrow(stat, "uri string, problem string").limit(20).collect()
+    bad = df.select(qualified(df.sparkSession, F.col(uri_col), mount_dir).alias(uri_col)).mapInArrow(stat, "uri string, problem string").limit(20).collect()
     if bad:
         names = ", ".join(f"{r['uri']!r} ({r['problem']})" for r in bad)
         raise MissingFilesError(f"listed URIs name no file: {names}")

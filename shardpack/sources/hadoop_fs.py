@@ -77,6 +77,15 @@ class HadoopFS:
         finally:
             stream.close()
 
+    def read_start(self, path: str, most: int) -> bytes:
+        """The first bytes of a file, at most ``most``."""
+        size = min(most, int(self.fs.getFileStatus(self._p(path)).getLen()))
+        stream = self.fs.open(self._p(path))
+        try:
+            return bytes(self._jvm.org.apache.commons.io.IOUtils.toByteArray(stream, size))
+        finally:
+            stream.close()
+
     def replace_file(self, src: str, dst: str) -> None:
         """Atomically move ``src`` onto ``dst``, replacing ``dst`` if it exists."""
         jvm = self._jvm

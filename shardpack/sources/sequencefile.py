@@ -28,6 +28,15 @@ BYTES_WRITABLE = "org.apache.hadoop.io.BytesWritable"
 LAZY_OUTPUT = "org.apache.hadoop.mapreduce.lib.output.LazyOutputFormat"
 SEQ_OUTPUT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
 SEQ_INPUT = "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat"
+#: Hadoop's codecs by their usual names.
+CODECS = {
+    "deflate": "org.apache.hadoop.io.compress.DefaultCodec",
+    "gzip": "org.apache.hadoop.io.compress.GzipCodec",
+    "bzip2": "org.apache.hadoop.io.compress.BZip2Codec",
+    "lz4": "org.apache.hadoop.io.compress.Lz4Codec",
+    "snappy": "org.apache.hadoop.io.compress.SnappyCodec",
+    "zstd": "org.apache.hadoop.io.compress.ZStandardCodec",
+}
 _PART_FILE = re.compile(r"^part-r-([0-9]{5,})$")
 
 RECORD_SCHEMA = T.StructType([
@@ -47,6 +56,28 @@ def _hadoop_conf(conf: dict | None) -> dict:
     }
 
 
+def compression_settings(kind: str, codec: str = "deflate") -> dict[str, str]:
+    """Output settings that compress nothing ('none'), each value ('record') or many records together ('block')."""
+    if kind not in ("none", "record", "block"):
+        raise ValueError(f"compression must be none, record or block, not {kind!r}")
+    prefix = "mapreduce.output.fileoutputformat.compress"
+    return {prefix: "false"} if kind == "none" else {prefix: "true", f"{prefix}.type": kind.upper(), f"{prefix}.codec": CODECS.get(codec, codec)}
+
+
+def read_compression(fs: HadoopFS, path: str) -> tuple[str, str | None]:
+    """How a SequenceFile is compressed, and the class of its codec, as its header says."""
+    data = fs.read_start(path, 1024)
+    if data[:3] != b"SEQ":
+        raise ValueError(f"not a SequenceFile: {path}")
+    at = 4
+    for _ in range(2):  # names of the key's and the value's class, each after its length
+        at += 1 + data[at]
+    compressed, blocks = data[at], data[at + 1]
+    if not compressed:
+        return "none", None
+    return "block" if blocks else "record", data[at + 3 : at + 3 + data[at + 2]].decode()
+
+
 def _save_partitions(df: DataFrame, path: str, n_parts: int, part_col: str, key_col: str, value_col: str,
                      tie_cols: list[str] | None, conf: dict | None, value_of=None) -> dict[int, str]:
     """Write partition i (rows whose ``part_col`` is i) as ``part-r-<i>`` under ``path``.
