@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from shardpack.plans.pack import pack_with_quarantine, publish_pointer, read_pointer
+from shardpack.plans import request_runs
 from shardpack.plans.request_runs import incremental_pack, mount_under, resume_stopped_pack, run_pack_requests
 from shardpack.plans.run_ops import compare_runs, merge_runs, repack_run, verify_pack_roundtrip
 from shardpack.sources.sequencefile import read_sequence_files
@@ -77,7 +79,7 @@ def test_restart_of_two_requests_for_one_run(spark, tmp_path):
     listing = _listing(spark, [(ROOT, True), (run_path, True)])
     ml, store, mount = lines_df(spark, GOOD), store_df(spark), mount_under(str(tmp_path))
     first = resume_stopped_pack(spark, reqs, ml, store, listing, mount, str(tmp_path / "_s1")).collect()
-    assert sorted((r.request_id, r.status, r.records) for r in first) == [(1, "committed", 3), (2, "committed", 3)]
+    assert sorted((r.request_id, r.status, r.records) for r in first) == [(1, "committed", 3), (2, "run_exists", None)]
     publish_pointer(spark, mount(ROOT), ROOT + "/IToSeq01112026120000")  # as if stopped before the pointer moved
     resume_stopped_pack(spark, reqs, ml, store, listing, mount, str(tmp_path / "_s2")).collect()
     assert read_pointer(spark, mount(ROOT)) == run_path
@@ -92,6 +94,29 @@ def test_incremental_windows_pack_each_line_once(spark, tmp_path):
     assert sorted(ids) == [1, 2, 4, 5, 6]
 
 
+def test_incremental_pack_stopped_after_its_commit_repeats_nothing(spark, tmp_path, monkeypatch):
+    ml, store = lines_df(spark, GOOD + BAD), store_df(spark)
+    root, state = str(tmp_path / "inc"), str(tmp_path / "mark")
+    pack_until = lambda minutes, day: incremental_pack(spark, ml, store, 2, root, state, until=T0 + dt.timedelta(minutes=minutes), run_ts=f"2027-01-0{day}")
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(request_runs, "write_mark", stop)
+        with pytest.raises(InterruptedError):
+            pack_until(3, 1)
+    publish_pointer(spark, root, root + "/IToSeq01012020000000")  # as if stopped before the pointer moved, too
+    assert pack_until(3, 2).count() == 0
+    assert read_pointer(spark, root) == root + "/IToSeq01012027000000"
+    with monkeypatch.context() as patched:
+        patched.setattr(request_runs, "pack_from_table", stop)
+        with pytest.raises(InterruptedError):
+            pack_until(60, 3)
+    assert sorted(r.line_id for r in pack_until(60, 4).collect()) == [4, 5, 6]
+    assert sorted(p.name for p in Path(root).iterdir() if p.is_dir()) == ["IToSeq01012027000000", "IToSeq04012027000000"]
+
+
 def test_quarantine_pack_verifies_and_redeals(spark, tmp_path):
     ml, store = lines_df(spark, GOOD + BAD), store_df(spark)
     run = pack_with_quarantine(ml, store, 3, str(tmp_path / "q"), "2027-01-01T00:00:00",
