@@ -21,7 +21,7 @@ from shardpack.operators.ordinal import rank_within_groups, with_dense_rank
 from shardpack.plans.pack import PackResult, pack_with_quarantine, publish_pointer, write_run
 from shardpack.session import checkpoint_dir, scratch_path, ship_package
 from shardpack.sources import tables
-from shardpack.sources.blobs import files_only, with_digest
+from shardpack.sources.blobs import fetch_from_table, files_only, with_digest
 from shardpack.sources.hadoop_fs import HadoopFS
 from shardpack.sources.manifests import LINE_URIS_SQL
 from shardpack.sources.sequencefile import (
@@ -58,7 +58,6 @@ def read_sequence_files_job(spark: SparkSession, tables_dir: str, num_shards: in
 def packed_records(spark: SparkSession, tables_dir: str, num_shards: int = 7) -> DataFrame:
     """key, shard, content of the lines a quarantining pack would store (no run is written)."""
     from shardpack.plans.pack import classify_lines, keyed_lines
-    from shardpack.sources.blobs import fetch_from_table
 
     ml, store = tables.manifest_lines(spark, tables_dir), tables.file_store(spark, tables_dir)
     good = with_dense_rank(classify_lines(ml, store).filter(F.col("status") == "packed"), ["manifest_path", "line_no"])
@@ -133,8 +132,9 @@ def verify_pack_roundtrip(spark: SparkSession, run: PackResult, store: DataFrame
         "file_name", "pos_in_file", "key", F.md5("content").alias("_md5"),
         F.coalesce(F.col("content") == F.col("_src"), F.lit(False)).alias("_equal"),
     )
-    src_md5 = lookup_join(lines.withColumn("_u", F.col("uri")), stored, ["_u"], "left").select(
-        "line_id", "uri", "key", "expected_file", F.md5("_src").alias("_md5")
+    digests = stored.select("_u", F.md5("_src").alias("_md5"))  # taken while scanning, so these bytes don't move
+    src_md5 = lookup_join(lines.withColumn("_u", F.col("uri")), digests, ["_u"], "left").select(
+        "line_id", "uri", "key", "expected_file", "_md5"
     )
     rl = rank_within_groups(with_dense_rank(src_md5.withColumn("_g", F.concat_ws("\u0000", "expected_file", "key", "_md5")),
                                             ["_g", "line_id"], "_o"), "_o", "_g", "_k")
@@ -203,28 +203,37 @@ def compare_pack_compression_job(spark: SparkSession, tables_dir: str, num_shard
     return compare_compression(records, scratch_path(spark, "compression"), n, codec, BUILD_RUN_TS)
 
 
-def redeal(records: DataFrame, order_cols: list[str], num_shards: int) -> DataFrame:
-    """Number records by ``order_cols`` from 0 and deal them round-robin over N new shards."""
+def deal_again(spark: SparkSession, runs: dict[str, str], num_shards: int) -> tuple[DataFrame, DataFrame]:
+    """Deal the records of runs ({label: path}, in order) round-robin over N new shards.
+
+    Returns the records to write (shard, key, content, ordinal), and a row without the bytes for each:
+    run, old_key, old_file, old_pos, uri, shard, key, file_name, n_bytes and content_md5.  A record's
+    number is its file's first number plus its place in the file, so no bytes move before they are
+    written, and reading a file again gives the same numbers.
+    """
     n = clamp_shards(num_shards)
-    numbered = with_dense_rank(records, order_cols, "ordinal")
-    new_shard = F.pmod(F.col("ordinal"), F.lit(n)).cast("int")
-    return numbered.withColumn("shard", new_shard).withColumn("key", shard_key(F.col("uri"), F.col("shard"))).withColumn(
-        "file_name", shard_file_name(F.col("shard"))
-    )
+    checkpoint_dir(spark)
+    records = read_runs(spark, runs)
+    index = with_digest(records).drop("content").checkpoint(eager=True)
+    place = F.create_map(*[x for i, label in enumerate(runs) for x in (F.lit(label), F.lit(i))])
+    files = index.groupBy("run", "file_name").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(place[F.col("run")], old_shard(F.col("file_name"))).rowsBetween(Window.unboundedPreceding, -1)
+    starts = F.broadcast(files.select("run", "file_name", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))  # a row per file
+
+    def deal(rows: DataFrame) -> DataFrame:
+        numbered = rows.join(starts, ["run", "file_name"]).withColumn("ordinal", F.col("_start") + F.col("pos_in_file"))
+        renamed = numbered.withColumnsRenamed({"key": "old_key", "file_name": "old_file", "pos_in_file": "old_pos"})
+        named = renamed.withColumn("uri", uri_of_key(F.col("old_key"))).withColumn("shard", F.pmod("ordinal", F.lit(n)).cast("int"))
+        return named.withColumn("key", shard_key(F.col("uri"), F.col("shard"))).withColumn("file_name", shard_file_name(F.col("shard")))
+
+    return deal(records).select("shard", "key", "content", "ordinal"), deal(index)
 
 
 def repack_run(spark: SparkSession, run_path: str, num_shards: int, root: str, run_ts=None) -> tuple[str, DataFrame]:
     """Re-deal a run's records over M shards as a new run; return (new run path, rows)."""
-    recs = read_sequence_files(spark, run_path).select(
-        F.col("key").alias("old_key"), F.col("file_name").alias("old_file"), F.col("pos_in_file").alias("old_pos"),
-        old_shard(F.col("file_name")).alias("_old_shard"), uri_of_key(F.col("key")).alias("uri"), "content",
-    )
-    dealt = redeal(recs, ["_old_shard", "old_pos"], num_shards).checkpoint(eager=True)
-    new_run = write_run(dealt.select("shard", "key", "content", "ordinal"), root, clamp_shards(num_shards), run_ts,
-                        tie_cols=["ordinal"])
-    rows = with_digest(dealt).select("old_key", "old_file", "old_pos", "uri", "shard", "key", "file_name", "n_bytes",
-                                     "content_md5")
-    return new_run, rows
+    records, rows = deal_again(spark, {"": run_path}, num_shards)
+    new_run = write_run(records, root, clamp_shards(num_shards), run_ts, tie_cols=["ordinal"])
+    return new_run, rows.select("old_key", "old_file", "old_pos", "uri", "shard", "key", "file_name", "n_bytes", "content_md5")
 
 
 def repack_run_job(spark: SparkSession, tables_dir: str, num_shards: int = 5) -> DataFrame:
@@ -235,18 +244,9 @@ def repack_run_job(spark: SparkSession, tables_dir: str, num_shards: int = 5) ->
 
 def merge_runs(spark: SparkSession, runs: dict[str, str], num_shards: int, root: str, run_ts=None) -> tuple[str, DataFrame]:
     """Combine runs ({label: path}, in order) into one run of N shards, keeping every record."""
-    order = {label: i for i, label in enumerate(runs)}
-    idx = F.create_map(*[x for label, i in order.items() for x in (F.lit(label), F.lit(i))])
-    recs = read_runs(spark, runs).select(
-        "run", idx[F.col("run")].alias("_run_idx"), F.col("key").alias("old_key"), F.col("file_name").alias("old_file"),
-        F.col("pos_in_file").alias("old_pos"), old_shard(F.col("file_name")).alias("_old_shard"),
-        uri_of_key(F.col("key")).alias("uri"), "content",
-    )
-    dealt = redeal(recs, ["_run_idx", "_old_shard", "old_pos"], num_shards).checkpoint(eager=True)
-    new_run = write_run(dealt.select("shard", "key", "content", "ordinal"), root, clamp_shards(num_shards), run_ts,
-                        tie_cols=["ordinal"])
-    rows = with_digest(dealt).select("run", "old_key", "old_file", "old_pos", "shard", "key", "n_bytes", "content_md5")
-    return new_run, rows
+    records, rows = deal_again(spark, runs, num_shards)
+    new_run = write_run(records, root, clamp_shards(num_shards), run_ts, tie_cols=["ordinal"])
+    return new_run, rows.select("run", "old_key", "old_file", "old_pos", "shard", "key", "n_bytes", "content_md5")
 
 
 def merge_runs_job(spark: SparkSession, tables_dir: str, num_shards: int = 7) -> DataFrame:
@@ -424,21 +424,14 @@ def compact_runs(spark: SparkSession, runs: dict[str, str], num_shards: int, roo
                  remove_inputs: bool = False) -> tuple[str, DataFrame]:
     """Fold runs ({label: path}, labels in UTF-8 byte order) into one run; the pointer moves last."""
     ordered = dict(sorted(runs.items(), key=lambda kv: kv[0].encode("utf-8")))
-    idx = F.create_map(*[x for k, label in enumerate(ordered) for x in (F.lit(label), F.lit(k))])
-    recs = read_runs(spark, ordered).select(
-        F.col("run").alias("manifest_path"), idx[F.col("run")].alias("_run_idx"), F.col("file_name").alias("old_file"),
-        F.col("pos_in_file").alias("old_pos"), old_shard(F.col("file_name")).alias("_old_shard"),
-        uri_of_key(F.col("key")).alias("uri"), "content",
-    )
-    dealt = redeal(recs, ["_run_idx", "_old_shard", "old_pos"], num_shards).checkpoint(eager=True)
-    new_run = write_run(dealt.select("shard", "key", "content", "ordinal"), root, clamp_shards(num_shards), run_ts,
-                        tie_cols=["ordinal"])
+    records, rows = deal_again(spark, ordered, num_shards)
+    new_run = write_run(records, root, clamp_shards(num_shards), run_ts, tie_cols=["ordinal"])
     if remove_inputs:
         fs = HadoopFS(spark, root)
         for path in ordered.values():
             fs.delete(path, recursive=True)
-    rows = with_digest(dealt).select("manifest_path", "old_file", "old_pos", "shard", "key", "n_bytes", "content_md5")
-    return new_run, rows
+    rows = rows.withColumnRenamed("run", "manifest_path")
+    return new_run, rows.select("manifest_path", "old_file", "old_pos", "shard", "key", "n_bytes", "content_md5")
 
 
 def compact_small_runs_job(spark: SparkSession, tables_dir: str, num_shards: int = 7) -> DataFrame:
@@ -473,17 +466,16 @@ def incremental_repack_changed(spark: SparkSession, run_a: str, candidates: Data
                                num_shards: int, root: str, run_ts) -> DataFrame:
     """Pack candidate URIs (uri, first ordinal) that ``run_a`` lacks with today's bytes."""
     n = clamp_shards(num_shards)
-    current = files_only(store).select("uri", "content")
-    old = read_sequence_files(spark, run_a).select(uri_of_key(F.col("key")).alias("uri"), F.col("content").alias("_old"))
-    same = old.join(current, "uri").filter(F.col("_old") == F.col("content")).select("uri").distinct()
-    selected = candidates.join(same, "uri", "left_anti")
-    numbered = with_dense_rank(selected, ["_first"], "_n")
+    digest = F.sha2("content", 256).alias("digest")
+    current = with_digest(files_only(store)).select("uri", digest, "n_bytes", "content_md5").checkpoint(eager=True)
+    old = read_sequence_files(spark, run_a).select(uri_of_key(F.col("key")).alias("uri"), digest)
+    selected = candidates.join(old.join(current, ["uri", "digest"], "left_semi"), "uri", "left_anti")
+    numbered = with_dense_rank(selected.join(current.select("uri"), "uri", "left_semi"), ["_first"], "_n")
     keyed = numbered.withColumn("shard", F.pmod("_n", F.lit(n)).cast("int")).withColumn(
         "key", shard_key(F.col("uri"), F.col("shard")))
-    records = lookup_join(keyed, current, ["uri"], "inner").checkpoint(eager=True)
-    write_run(records.select("shard", "key", "content", F.col("_n").alias("ordinal")), root, n, run_ts,
-              tie_cols=["ordinal"])
-    return with_digest(records).select("uri", "shard", "key", "n_bytes", "content_md5")
+    records = fetch_from_table(keyed.select("shard", "key", F.col("_n").alias("ordinal"), "uri"), store, check=False)
+    write_run(records, root, n, run_ts, tie_cols=["ordinal"])
+    return keyed.join(current, "uri").select("uri", "shard", "key", "n_bytes", "content_md5")
 
 
 def incremental_repack_changed_job(spark: SparkSession, tables_dir: str, num_shards: int = 7,

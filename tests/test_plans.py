@@ -52,3 +52,18 @@ def test_salted_join_beyond_the_budget_still_routes_once_more(spark, tables_dir)
         assert fetched.count() == keyed.count()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_records_are_dealt_again_without_moving_their_bytes(spark, tmp_path):
+    from shardpack.plans.pack import write_run
+    from shardpack.plans.run_ops import deal_again
+
+    rows = spark.createDataFrame([(i % 2, f"u{i}_r_{i % 2}", bytes([i])) for i in range(9)], "shard int, key string, content binary")
+    run = write_run(rows, str(tmp_path), 2)
+    records, listed = deal_again(spark, {"": run}, 4)
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    carrying = [line for line in plan.splitlines() if "Exchange" in line and "BroadcastExchange" not in line and "content" in line]
+    assert not carrying and "SortMergeJoin" not in plan
+    order = [f"u{i}" for i in (0, 2, 4, 6, 8, 1, 3, 5, 7)]
+    assert {r["ordinal"]: (r["key"], bytes(r["content"])) for r in records.collect()} == {i: (f"{u}_r_{i % 4}", bytes([int(u[1:])])) for i, u in enumerate(order)}
+    assert listed.count() == 9
