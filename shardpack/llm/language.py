@@ -26,7 +26,7 @@ LONGEST_GRAM = 5
 #: Training reads about this many labelled texts, but no fewer of any language than the second number, and at most so many characters of each.
 TRAINING_TEXTS, LEAST_TEXTS, TRAINING_CHARS = 1500, 200, 20_000
 #: Words remembered by a task before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 250_000
 
 
 def letters(token: str) -> str:

@@ -31,8 +31,8 @@ VOCABULARY = "word_bpe_49k.json"
 _WHITE_SPACE = regex.compile(r"\p{White_Space}+")
 #: Bytes of text whose words are looked up together.
 SLICE_BYTES = 4 << 20
-#: What a worker remembers before it starts afresh: bytes of words and their ids, and pairs of tokens.
-REMEMBERED_BYTES, REMEMBERED_PAIRS = 32 << 20, 200_000
+#: What is remembered before it starts afresh: bytes of words and their ids, and pairs of tokens.
+REMEMBERED_BYTES, REMEMBERED_PAIRS = 32 << 20, 100_000
 
 
 def byte_characters() -> dict[int, str]:
@@ -173,10 +173,10 @@ class WordMemory:
 
 
 @functools.lru_cache(maxsize=1)
-def _memory(vocabulary: str) -> tuple[WordMemory, pa.Array]:
-    """What a worker process keeps from one task to the next: its encoder, and the string of each id."""
+def _tokenizer(vocabulary: str) -> tuple[WordTokenizer, pa.Array]:
+    """The tokenizer of a worker process, kept from one task to the next, and the string of each id."""
     tokenizer = WordTokenizer(vocabulary)
-    return WordMemory(tokenizer.encode), pa.array([tokenizer.strings.get(i) for i in range(max(tokenizer.strings) + 1)])
+    return tokenizer, pa.array([tokenizer.strings.get(i) for i in range(max(tokenizer.strings) + 1)])
 
 
 def decode(ids: pa.ListArray, strings: pa.Array) -> pa.Array:
@@ -195,7 +195,8 @@ def encode_documents(docs: DataFrame, vocabulary: str, keep: list[str] | None =
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def make():
-        memory, strings = _memory(shared.value)
+        tokenizer, strings = _tokenizer(shared.value)
+        memory = WordMemory(tokenizer.encode)  # forgotten after the task, as later tasks may need the room otherwise
 
         def transform(texts: pa.Array) -> list[pa.Array]:
             ids = memory.encode(texts)

@@ -34,7 +34,8 @@ def test_secret_patterns():
 
 def test_tokens_equal_the_library(monkeypatch):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY))
-    memory, strings = tokens._memory(tokens.load_vocabulary())
+    own, strings = tokens._tokenizer(tokens.load_vocabulary())
+    memory = tokens.WordMemory(own.encode)
     texts = [t or "" for t in ODD] + ["It's UNBELIEVABLE, isn't it?", "ΑΣ İ <|endoftext|>é", "a\u0085b c d 12½", "a\u3000b\x1cc\u00a0 'S", "a<|endoftext|> b"]
     for _ in range(3):  # from new words, from known ones, and after both are forgotten
         found = memory.encode(pa.array(["left out", *texts])[1:])
