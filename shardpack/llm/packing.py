@@ -29,6 +29,8 @@ from shardpack.llm import documents, tokens
 from shardpack.operators.ordinal import with_dense_rank
 from shardpack.session import checkpoint_dir, ship_package
 
+#: Bytes of text whose words are looked up together, and bytes of words and their ids that a worker remembers.
+SLICE_BYTES, REMEMBERED_BYTES = 8 << 20, 64 << 20
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 
@@ -42,7 +44,7 @@ def _memory(vocabulary: str) -> tokens.WordMemory:
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    return tokens.WordMemory(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    return tokens.WordMemory(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)], REMEMBERED_BYTES)
 
 
 def cut(docs: DataFrame, vocabulary: str, longest: int = SEQUENCE_TOKENS, end_id: int = END_ID, with_ids: bool = False) -> DataFrame:
@@ -55,7 +57,7 @@ def cut(docs: DataFrame, vocabulary: str, longest: int = SEQUENCE_TOKENS, end_id
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "token_ids"][: 6 if with_ids else 5]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in documents.slices(batch, 1, tokens.SLICE_BYTES)):
+        for part in (part for batch in batches for part in documents.slices(batch, 1, SLICE_BYTES)):
             encoded = _memory(shared.value).encode(pc.fill_null(part.column(1), ""))
             ids, ends = encoded.values.to_numpy(), encoded.offsets.to_numpy()
             rows, shown = [], []

@@ -150,8 +150,8 @@ class WordMemory:
     `encode_words` gives the ids of each word of a list; no token may span white space.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]]):
-        self._encode_words = encode_words
+    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]], remembered_bytes: int | None = None):
+        self._encode_words, self._most = encode_words, REMEMBERED_BYTES if remembered_bytes is None else remembered_bytes
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.large_list(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -167,7 +167,7 @@ class WordMemory:
         ids = self._ids.take(pa.array(places).take(found.indices))
         bounds = split.offsets.to_numpy().astype(np.int64)
         ends = ids.offsets.to_numpy()[bounds - bounds[0]]
-        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+        if self._words.nbytes + self._ids.nbytes > self._most:
             self._words, self._ids = self._words[:0], self._ids[:0]
         return pa.ListArray.from_arrays(pa.array((ends - ends[0]).astype(np.int32)), ids.flatten())
 

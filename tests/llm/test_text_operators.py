@@ -32,7 +32,7 @@ def test_secret_patterns():
     assert [(kind, text[s:e]) for kind, s, e in secrets.find_patterns(text)] == [("assign", "API_KEY = 'abc123XYZ"), ("access", "AKIA" + "A1" * 8), ("hex", "0f" * 12)]
 
 
-def test_tokens_equal_the_library(monkeypatch):
+def test_tokens_equal_the_library():
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], tokens.VOCABULARY))
     own, strings = tokens._tokenizer(tokens.load_vocabulary())
     memory = tokens.WordMemory(own.encode)
@@ -42,7 +42,7 @@ def test_tokens_equal_the_library(monkeypatch):
         for text, ids, decoded in zip(texts, found.to_pylist(), tokens.decode(found, strings).to_pylist(), strict=True):
             assert ids == library.encode(text, add_special_tokens=False).ids
             assert decoded == library.decode(ids, skip_special_tokens=False)
-        monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 0)
+        memory._most = 0
 
 
 def test_statistics_of_a_text():
