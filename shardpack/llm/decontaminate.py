@@ -24,6 +24,8 @@ from shardpack.llm import documents, words
 WINDOW = 13
 #: Bytes of item text in one block; its windows take about 30 times as much memory.
 BLOCK_BYTES = 4 << 20
+#: Places compared at once; more of them are compared in turn, so that repeated words need no more memory.
+PORTION = 1 << 18
 #: A document is contaminated if at least one in this many of its words lies in a window.
 CONTAMINATED_SHARE = 20
 
@@ -34,41 +36,59 @@ def _concatenate(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class WindowIndex:
-    """Windows of items, found by their rarest word."""
+    """Distinct windows of items, found by their rarest word; equal windows are kept once, with the items that hold them."""
 
     def __init__(self, ids: list[str], texts: pa.Array):
         self.ids = ids
         self.words, bounds = words.hash_words(texts, words.ALPHANUMERIC)
         sizes = np.diff(bounds)
         per_item = np.where(sizes > 0, np.maximum(1, sizes - WINDOW + 1), 0)
-        self.starts = _concatenate(bounds[:-1], per_item)
-        self.items = np.repeat(np.arange(len(ids)), per_item)
-        self.lengths = np.minimum(WINDOW, sizes)[self.items]
+        starts = _concatenate(bounds[:-1], per_item)
+        items = np.repeat(np.arange(len(ids)), per_item)
+        lengths = np.minimum(WINDOW, sizes)[items]
+        digests = lengths.astype(np.uint64)
+        for i in range(WINDOW):
+            inside = np.flatnonzero(i < lengths)
+            digests[inside] = words.mix(digests[inside] * np.uint64(0x9E3779B97F4A7C15) + self.words[starts[inside] + i])
+        _, first, window = np.unique(digests, return_index=True, return_inverse=True)
+        self.starts, self.lengths = starts[first], lengths[first]
+        held = np.unique(window * max(1, len(ids)) + items)
+        self.holders = held % max(1, len(ids))
+        self.holder_bounds = np.searchsorted(held // max(1, len(ids)), np.arange(len(first) + 1))
         self.vocabulary = np.unique(self.words)
 
     def order_by_rarity(self, counts: np.ndarray) -> None:
         """Key each window by its word with the smallest count; `counts` follow `vocabulary`."""
         rarity = counts[np.searchsorted(self.vocabulary, self.words)] if len(self.words) else np.zeros(0, np.int64)
-        shift = np.zeros(len(self.starts), np.int64)
+        self.shift = np.zeros(len(self.starts), np.int64)
         for i in range(1, WINDOW):
             inside = np.flatnonzero(i < self.lengths)
-            rarer = rarity[self.starts[inside] + i] < rarity[self.starts[inside] + shift[inside]]
-            shift[inside[rarer]] = i
-        keys = self.words[self.starts + shift]
-        order = np.argsort(keys, kind="stable")
-        self.shift, self.starts, self.items, self.lengths = shift[order], self.starts[order], self.items[order], self.lengths[order]
-        self.keys, first = np.unique(keys[order], return_index=True)
+            rarer = rarity[self.starts[inside] + i] < rarity[self.starts[inside] + self.shift[inside]]
+            self.shift[inside[rarer]] = i
+        keys = self.words[self.starts + self.shift]
+        self.by_key = np.argsort(keys, kind="stable")
+        self.keys, first = np.unique(keys[self.by_key], return_index=True)
         self.bounds = np.append(first, len(keys))
 
-    def find(self, found: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """First word, length and item of each window that occurs in texts of the words `found`."""
+    def find(self, found: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First word and number of each window that occurs in texts of the words `found`, text by text.
+
+        At most one window of each length starts at a word, so the result grows with the texts alone.
+        """
         if not len(self.keys) or not len(found):
-            return (np.zeros(0, np.int64),) * 3
+            return (np.zeros(0, np.int64),) * 2
         slot = np.minimum(np.searchsorted(self.keys, found), len(self.keys) - 1)
         at = np.flatnonzero(self.keys[slot] == found)
         slot = slot[at]
         many = self.bounds[slot + 1] - self.bounds[slot]
-        window, at = _concatenate(self.bounds[slot], many), np.repeat(at, many)
+        portion = (np.cumsum(many) - many) // PORTION
+        cuts = [0, *(np.flatnonzero(np.diff(portion)) + 1), len(at)]
+        parts = [self._confirm(found, bounds, at[a:b], slot[a:b], many[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+
+    def _confirm(self, found: np.ndarray, bounds: np.ndarray, at: np.ndarray, slot: np.ndarray, many: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Compare every window keyed by the words at `at` with the text around them."""
+        window, at = self.by_key[_concatenate(self.bounds[slot], many)], np.repeat(at, many)
         start, length = at - self.shift[window], self.lengths[window]
         text = np.searchsorted(bounds, at, "right")
         fits = (start >= bounds[text - 1]) & (start + length <= bounds[text])
@@ -77,7 +97,13 @@ class WindowIndex:
             same = i >= length
             same[~same] = found[start[~same] + i] == self.words[self.starts[window[~same]] + i]
             start, length, window = start[same], length[same], window[same]
-        return start, length, self.items[window]
+        return start, window
+
+    def items_with(self, windows: np.ndarray) -> list[str]:
+        """Ids of the items that hold any of the windows, sorted as strings."""
+        windows = np.unique(windows)
+        first = self.holder_bounds[windows]
+        return sorted({self.ids[i] for i in np.unique(self.holders[_concatenate(first, self.holder_bounds[windows + 1] - first)])})
 
 
 def item_block(items: DataFrame, block: int, blocks: int) -> WindowIndex:
@@ -134,14 +160,14 @@ def find_items(docs: DataFrame, items: DataFrame, keep: list[str] | None = None,
         def make(shared=shared):
             def transform(texts: pa.Array) -> list[pa.Array]:
                 found, bounds = words.hash_words(texts, words.ALPHANUMERIC)
-                start, length, item = shared.value.find(found, bounds)
-                text = np.searchsorted(bounds, start, "right") - 1
+                start, window = shared.value.find(found, bounds)
                 ranges: list[list] = [[] for _ in texts]
                 ids: list[list[str]] = [[] for _ in texts]
-                for i in np.unique(text):
-                    own = text == i
-                    ranges[i] = [{"start": int(a), "end": int(b)} for a, b in zip(*_merged(start[own] - bounds[i], length[own]), strict=True)]
-                    ids[i] = sorted({shared.value.ids[x] for x in np.unique(item[own])})
+                text, first = np.unique(np.searchsorted(bounds, start, "right") - 1, return_index=True)
+                for i, a, b in zip(text, first, np.append(first, len(start))[1:], strict=True):
+                    merged = _merged(start[a:b] - bounds[i], shared.value.lengths[window[a:b]])
+                    ranges[i] = [{"start": int(x), "end": int(y)} for x, y in zip(*merged, strict=True)]
+                    ids[i] = shared.value.items_with(window[a:b])
                 spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
                 return [pa.array(np.diff(bounds), pa.int64()), pa.array(ranges, spans), pa.array(ids, pa.list_(pa.string()))]
 
