@@ -8,6 +8,7 @@ move the pointer only after they commit.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -203,11 +204,14 @@ def compare_pack_compression_job(spark: SparkSession, tables_dir: str, num_shard
     return compare_compression(records, scratch_path(spark, "compression"), n, codec, BUILD_RUN_TS)
 
 
-def deal_again(spark: SparkSession, runs: dict[str, str], num_shards: int) -> tuple[DataFrame, DataFrame]:
+def deal_again(spark: SparkSession, runs: dict[str, str], num_shards: int,
+               choose: Callable[[DataFrame], Callable[[Column], Column]] | None = None) -> tuple[DataFrame, DataFrame]:
     """Deal the records of runs ({label: path}, in order) round-robin over N new shards.
 
+    ``choose`` replaces the round-robin: from the records' uri and n_bytes it makes a function from a URI to its shard.
+
     Returns the records to write (shard, key, content, ordinal), and a row without the bytes for each:
-    run, old_key, old_file, old_pos, uri, shard, key, file_name, n_bytes and content_md5.  A record's
+    run, old_key, old_file, old_pos, uri, ordinal, shard, key, file_name, n_bytes and content_md5.  A record's
     number is its file's first number plus its place in the file, so no bytes move before they are
     written, and reading a file again gives the same numbers.
     """
@@ -215,6 +219,7 @@ def deal_again(spark: SparkSession, runs: dict[str, str], num_shards: int) -> tu
     checkpoint_dir(spark)
     records = read_runs(spark, runs)
     index = with_digest(records).drop("content").checkpoint(eager=True)
+    shard_of_uri = choose(index.select(uri_of_key(F.col("key")).alias("uri"), "n_bytes")) if choose else None
     place = F.create_map(*[x for i, label in enumerate(runs) for x in (F.lit(label), F.lit(i))])
     files = index.groupBy("run", "file_name").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(place[F.col("run")], old_shard(F.col("file_name"))).rowsBetween(Window.unboundedPreceding, -1)
@@ -223,7 +228,8 @@ def deal_again(spark: SparkSession, runs: dict[str, str], num_shards: int) -> tu
     def deal(rows: DataFrame) -> DataFrame:
         numbered = rows.join(starts, ["run", "file_name"]).withColumn("ordinal", F.col("_start") + F.col("pos_in_file"))
         renamed = numbered.withColumnsRenamed({"key": "old_key", "file_name": "old_file", "pos_in_file": "old_pos"})
-        named = renamed.withColumn("uri", uri_of_key(F.col("old_key"))).withColumn("shard", F.pmod("ordinal", F.lit(n)).cast("int"))
+        shard = shard_of_uri(F.col("uri")) if shard_of_uri else F.pmod("ordinal", F.lit(n)).cast("int")
+        named = renamed.withColumn("uri", uri_of_key(F.col("old_key"))).withColumn("shard", shard)
         return named.withColumn("key", shard_key(F.col("uri"), F.col("shard"))).withColumn("file_name", shard_file_name(F.col("shard")))
 
     return deal(records).select("shard", "key", "content", "ordinal"), deal(index)
