@@ -74,6 +74,12 @@ def labelled_sample(rows: DataFrame, key: str, at_most: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(F.lit(7), F.col(key)), F.lit(1_000_000)) < int(share * 1_000_000 + 1)).limit(2 * at_most)
 
 
+def passage(text: Column, key: Column, at_most: int) -> Column:
+    """The whole text, or `at_most` characters of a longer one from a place that a hash of `key` picks."""
+    start = F.pmod(F.xxhash64(F.lit(11), key), F.greatest(F.lit(0), F.length(text) - at_most) + 1)
+    return F.substring(text, (start + 1).cast("int"), F.lit(at_most))
+
+
 def sample_places(docs: DataFrame, kinds_at: Callable[[str], list[int]], show: Callable[[str, list[int]], list[bytes]], at_most: dict[int, int]) -> tuple[list[tuple[int, bytes]], dict[int, int]]:
     """About `at_most[kind]` places of each kind, spread evenly over all texts, and how many there are of each kind.
 

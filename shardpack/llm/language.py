@@ -23,7 +23,7 @@ from shardpack.llm import documents
 
 UNKNOWN = "und"
 LONGEST_GRAM = 5
-#: Training reads about this many labelled texts, but no fewer of any language than the second number, and at most so many characters of each.
+#: Training reads about this many labelled texts, but no fewer of any language than the second number, and a passage of so many characters of each longer one.
 TRAINING_TEXTS, LEAST_TEXTS, TRAINING_CHARS = 1500, 200, 20_000
 #: Words remembered by a task before it starts afresh.
 REMEMBERED = 250_000
@@ -136,7 +136,7 @@ def fit(labelled: DataFrame) -> LanguageModel:
     place = F.pmod(F.xxhash64(F.lit(7), "doc_id", "text"), F.lit(1_000_000_000))
     # A row delivered many times counts once, so that it cannot fill the sample.
     sample = rows.select("lang", "doc_id", "text").join(F.broadcast(shares), "lang").where(place < F.col("__share"))
-    sample = sample.select("lang", "doc_id", F.substring("text", 1, TRAINING_CHARS).alias("text")).distinct()
+    sample = sample.select("lang", "doc_id", documents.passage(F.col("text"), F.col("doc_id"), TRAINING_CHARS).alias("text")).distinct()
     return LanguageModel([(r["lang"], r["text"]) for r in sample.orderBy("doc_id", "lang", "text").collect()])
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shardpack.llm import documents, words
 from shardpack.llm.convolution import ByteNetwork
 
-#: Training reads about this many texts of either label, none of more characters than stated.
+#: Training reads about this many texts of either label, and a passage of so many characters of each longer one.
 TRAINING_TEXTS, TRAINING_CHARS = 800, 6000
 GOOD = 0.7
 
@@ -24,8 +24,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> ByteNetwork | None:
     """Train on documents whose `quality` in `labels` is 1 (good) or 0 (bad)."""
     marked = labels.select("doc_id", "quality")
     chosen = [documents.labelled_sample(marked.where(F.col("quality") == q), "doc_id", TRAINING_TEXTS) for q in (0, 1)]
-    sample = docs.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").where(F.length("text") <= TRAINING_CHARS)
-    rows = sample.select("doc_id", "text", "quality").orderBy("doc_id").collect()
+    sample = docs.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").where(F.col("text").isNotNull())
+    passage = documents.passage(F.col("text"), F.col("doc_id"), TRAINING_CHARS)
+    rows = sample.select("doc_id", passage.alias("text"), "quality").orderBy("doc_id").collect()
     answers = np.array([r["quality"] for r in rows])
     return ByteNetwork().fit([r["text"].encode() for r in rows], answers) if len({*answers}) == 2 else None
 
