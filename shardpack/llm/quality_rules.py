@@ -30,13 +30,13 @@ MAX_REPEATED_PERCENT = 20
 LENGTH_CLASSES = (0, 100, 400)
 #: Share of good documents that all rules together may reject in a length class, and the risk of exceeding it.
 FALSE_REJECTIONS, RISK = 0.05, 0.05
-#: Statistics per word or line, as whole thousandths, at most 5000.
+#: Statistics per word or line, as whole thousandths, at most 5000; null for a text without words.
 STATISTICS = {
-    "symbols": lambda: F.col("n_symbols") / F.col("n_words"),
-    "repeated_words": lambda: F.col("n_repeat_words") / F.col("n_words"),
-    "repeated_lines": lambda: F.col("n_dup_lines") / F.col("n_lines"),
-    "capitals": lambda: F.col("n_capitals") / F.col("word_chars"),
-    "word_length": lambda: F.col("word_chars") / F.col("n_words") / 10,
+    "symbols": lambda: F.try_divide("n_symbols", "n_words"),
+    "repeated_words": lambda: F.try_divide("n_repeat_words", "n_words"),
+    "repeated_lines": lambda: F.try_divide("n_dup_lines", "n_lines"),
+    "capitals": lambda: F.try_divide("n_capitals", "word_chars"),
+    "word_length": lambda: F.try_divide("word_chars", "n_words") / 10,
 }
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long, n_capitals long"
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))

@@ -60,6 +60,13 @@ def test_cutoffs_limit_false_rejections():
     assert quality_rules.choose_cutoff({0: 900, 9: 100}, {9: 50}, 0.01, 0.01) is None
 
 
+def test_texts_without_words_are_judged_by_cutoffs_of_every_length_class(spark):
+    texts = spark.createDataFrame([(1, None), (2, ""), (3, " \n"), (4, " ".join(f"w{i}" for i in range(12)))], "doc_id long, text string")
+    cutoffs = {(size, name): 5000 for size in range(len(quality_rules.LENGTH_CLASSES)) for name in quality_rules.STATISTICS}
+    judged = quality_rules.judge(quality_rules.measure(texts, ["doc_id"]).checkpoint(), cutoffs)
+    assert {r["doc_id"]: (r["base_failed"], r["kept"]) for r in judged.collect()} == {1: (True, False), 2: (True, False), 3: (True, False), 4: (False, True)}
+
+
 def test_language_model_backs_off_to_parts_of_words():
     predict = language.predictor(language.LanguageModel([("en", "the thing that thinks")] * 3 + [("de", "der schnee schmilzt schnell")] * 3))
     languages, scores = predict(pa.array(["thinking", "schneeschmelze", "12 ?!", ""]))
