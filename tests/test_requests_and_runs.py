@@ -56,6 +56,38 @@ def test_requests_run_in_order(spark, tmp_path):
     assert keys == ["/img/a.jpg_r_0", "/img/a.jpg_r_0", "/img/c.gif_r_0", "/img/b.png_r_1", "/img/empty.bin_r_1"]
 
 
+def test_requests_for_the_same_files_share_their_bytes(spark, tmp_path, monkeypatch):
+    reqs = _requests(spark, [(i, T0 + dt.timedelta(days=1, seconds=i), "u", ["m/good", "5", "2", ROOT]) for i in range(4)])
+    write, sorted_columns = request_runs.write_many_runs, {}
+
+    def note(records, *args, **kwargs):
+        sorted_columns.update(records.dtypes)
+        return write(records, *args, **kwargs)
+
+    monkeypatch.setattr(request_runs, "write_many_runs", note)
+    mount = mount_under(str(tmp_path / "roots"))
+    rows = run_pack_requests(spark, reqs, lines_df(spark, GOOD), store_df(spark), _listing(spark, [(ROOT, True)]), mount, str(tmp_path / "staging")).collect()
+    assert sorted_columns and "binary" not in sorted_columns.values()
+    contents = {r.uri: bytes(r.content or b"") for r in store_df(spark).collect()}
+    for row in rows:
+        stored = read_sequence_files(spark, mount(ROOT) + "/" + row.run_path.split("/")[-1]).collect()
+        assert len(stored) == row.records > 0
+        assert all(bytes(r.content) == contents[r.key.rpartition("_r_")[0]] for r in stored)
+    assert [f.name for f in tmp_path.iterdir()] == ["roots"]  # staged bytes are gone
+
+
+def test_plans_do_not_grow_with_the_number_of_runs(spark, tmp_path):
+    from shardpack.plans.run_ops import compact_runs, pack_runs_per_manifest
+
+    lines = lines_df(spark, GOOD)
+    runs = pack_runs_per_manifest(spark, lines, store_df(spark), 2, str(tmp_path), "2026-01-01T00:00:00")
+    _, rows = compact_runs(spark, runs, 3, str(tmp_path), "2027-01-01T00:00:00", remove_inputs=True)
+    assert {r.manifest_path for r in rows.collect()} == set(runs)
+    plan = rows._jdf.queryExecution().analyzed().toString()
+    assert runs and not any(label in plan for label in runs)
+    assert len([f for f in tmp_path.iterdir() if f.is_dir()]) == 1
+
+
 def test_stopped_request_is_packed_again_once(spark, tmp_path):
     t = T0 + dt.timedelta(days=2)
     reqs = _requests(spark, [(1, t, "u", ["m/good", "5", "2", ROOT])])
